@@ -70,7 +70,7 @@ def cfo_assessment(view: DataFrame) -> DataFrame:
     """Affordability state, risk-adjusted exposure, concentration and delivery gap (one row)."""
     rows = analytics.usable(view)
     kpis = analytics.portfolio_kpis(rows)
-    exposure = analytics.at_risk_spend(view)
+    exposure = analytics.at_risk_spend(view).select("at_risk_spend", "at_risk_share", "top_programmes")
     out = _single_row_join(kpis, exposure)
     has = F.col("rows") > 0
     m = F.col("mean_p")
