@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 # Text shapes accepted for dates: ISO day with an optional time of day, or a
 # day-first slash date. Anything else (including impossible days) reads as null.
-ISO_DAY = r"^(\d{4}-\d{2}-\d{2})( ([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?)?$"
-SLASH_DAY = r"^(\d{2})/(\d{2})/(\d{4})$"
+TIME_OF_DAY = r"^([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?$"
 PERIOD = r"^\d{4}-(0[1-9]|1[0-2])$"
 # A decimal number written as text (sign, digits, optional fraction and exponent).
 DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from keys: space, tab, line feed, carriage return, form feed, vertical tab.
+EDGE_SPACE_CHARS = " \t\n\r\f\u000b"
 
 
 def col_of(c: str | Column) -> Column:
@@ -35,27 +35,20 @@ def nan_to_null(c: str | Column) -> Column:
 
 def strip_space(c: str | Column) -> Column:
     """Remove leading and trailing white space, tabs and line breaks included."""
-    return F.regexp_replace(col_of(c), EDGE_SPACE, "")
+    return F.btrim(col_of(c), F.lit(EDGE_SPACE_CHARS))
 
 
 def parse_day(c: str | Column) -> Column:
-    """Lenient date parse: ``YYYY-MM-DD[ hh:mm[:ss]]`` or ``DD/MM/YYYY``; else null."""
-    c = col_of(c)
-    iso = F.when(c.rlike(ISO_DAY), F.regexp_extract(c, ISO_DAY, 1))
-    slash = F.when(
-        c.rlike(SLASH_DAY),
-        F.concat_ws(
-            "-",
-            F.regexp_extract(c, SLASH_DAY, 3),
-            F.regexp_extract(c, SLASH_DAY, 2),
-            F.regexp_extract(c, SLASH_DAY, 1),
-        ),
-    )
-    return _try_date(F.coalesce(iso, slash))
+    """Lenient date parse: ``YYYY-MM-DD[ hh:mm[:ss[.f]]]`` or ``DD/MM/YYYY``; else null.
 
-
-def _try_date(text: Column) -> Column:
-    return F.try_to_date(text, "yyyy-MM-dd")
+    Pattern-based parsing is strict (exact widths, real calendar days), so a
+    regular expression is only needed for the rare values with a time of day.
+    """
+    c = col_of(c)
+    day = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
+    with_time = (F.substring(c, 11, 1) == " ") & F.substring(c, 12, 40).rlike(TIME_OF_DAY)
+    iso = F.when((F.length(c) == 10) | with_time, day)
+    return F.coalesce(iso, F.try_to_date(c, "dd/MM/yyyy"))
 
 
 def valid_period(c: str | Column) -> Column:
@@ -66,7 +59,7 @@ def valid_period(c: str | Column) -> Column:
 
 def period_start(c: str | Column) -> Column:
     """First day of a ``YYYY-MM`` period, null when the text is not a valid period."""
-    return _try_date(F.concat(valid_period(c), F.lit("-01")))
+    return F.try_to_date(F.concat(valid_period(c), F.lit("-01")), "yyyy-MM-dd")
 
 
 def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:

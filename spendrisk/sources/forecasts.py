@@ -106,19 +106,25 @@ def winner_struct(columns: list[str] | None = None) -> Column:
     return F.struct(*[F.col(c) for c in WINNER_ORDER], *[F.col(c) for c in rest])
 
 
-def latest_landings(rows: DataFrame) -> DataFrame:
+def latest_landings(rows: DataFrame, keep: Column | None = None) -> DataFrame:
     """One row per event and version date: the maximum of ``winner_struct``.
 
     A grouped ``max`` rather than a window: partial aggregation collapses
     repeats map-side, so a hot key never lands whole in one task. Exact repeats
-    of a row collapse in the same aggregate, with no separate shuffle.
+    of a row collapse in the same aggregate, with no separate shuffle. Rows
+    failing ``keep`` take no part (they are masked inside the aggregate, so
+    the parsing they depend on is computed once, not again in a filter).
     """
-    picked = rows.groupBy(*KEY).agg(F.max(winner_struct()).alias("w"))
+    candidate = winner_struct() if keep is None else F.when(keep, winner_struct())
+    picked = rows.groupBy(*KEY).agg(F.max(candidate).alias("w"))
+    if keep is not None:
+        picked = picked.filter(F.col("w").isNotNull())
     return picked.select(*[F.col(f"w.{c}").alias(c) if c not in KEY else F.col(c) for c in CLEAN_COLUMNS])
 
 
 def ingest_revisions(raw: DataFrame) -> IngestResult:
     """Parse, quarantine and merge raw extracts into clean revisions (lazy)."""
     parsed = parse_revisions(raw)
-    valid = parsed.filter(F.col("quarantine_reason").isNull()).select(*CLEAN_COLUMNS)
-    return IngestResult(clean=latest_landings(valid), quarantine=quarantine_rows(parsed))
+    keyed = parsed.select(*CLEAN_COLUMNS, "quarantine_reason")
+    clean = latest_landings(keyed, F.col("quarantine_reason").isNull())
+    return IngestResult(clean=clean, quarantine=quarantine_rows(parsed))
