@@ -46,13 +46,19 @@ def scored_view(df: DataFrame, score: str = SCORE, label: str = LABEL) -> DataFr
             cols.append(F.col(f.name))
     out = df.select(*cols)
     p = nan_to_null(F.col(score).cast("double")) if score in df.columns else F.lit(None).cast("double")
+    if score in df.columns and isinstance(df.schema[score].dataType, (T.DoubleType, T.FloatType)):
+        p = F.col(score).cast("double")
     y = F.col(label).cast("int") if label in df.columns else F.lit(None).cast("int")
     return out.withColumn("p", p).withColumn("y", y)
 
 
 def usable(view: DataFrame) -> DataFrame:
-    """Rows with a usable score."""
-    return view.filter(F.col("p").isNotNull())
+    """Rows with a usable score. The plain null test on the stored score column
+    is stated too, so the Parquet reader can skip row groups without scores."""
+    cond = F.col("p").isNotNull()
+    if SCORE in view.columns:
+        cond = F.col(SCORE).isNotNull() & cond
+    return view.filter(cond)
 
 
 def _rank_top(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:

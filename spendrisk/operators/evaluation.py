@@ -284,17 +284,17 @@ def box_summary(scores: DataFrame) -> DataFrame:
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
+    # The whiskers are the most extreme scores inside the fences, so a score lies
+    # outside the whiskers exactly when it lies outside the fences: one pass.
     joined = rows.join(wide, "y")
-    whiskers = joined.groupBy("y").agg(
+    out = joined.groupBy("y").agg(
         F.count(F.lit(1)).alias("rows"),
         F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
         F.min(F.when(F.col("p") >= lo_fence, F.col("p"))).alias("lower_whisker"),
         F.max(F.when(F.col("p") <= hi_fence, F.col("p"))).alias("upper_whisker"),
+        F.count_if((F.col("p") < lo_fence) | (F.col("p") > hi_fence)).alias("outliers"),
     )
-    outliers = rows.join(whiskers.select("y", "lower_whisker", "upper_whisker"), "y").groupBy("y").agg(
-        F.count_if((F.col("p") < F.col("lower_whisker")) | (F.col("p") > F.col("upper_whisker"))).alias("outliers")
-    )
-    return whiskers.join(outliers, "y").select(
+    return out.select(
         F.col("y").cast("int").alias("y"), "rows", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"
     )
 

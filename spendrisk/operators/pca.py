@@ -73,8 +73,10 @@ def parse_n_components(value: str | float | int) -> float | int:
     return int(text) if text.isdigit() else float(text)
 
 
-def fit_pca(df: DataFrame, features: Sequence[str], n_components: float | int = 0.95) -> PcaFit:
-    medians = fit_medians(df, features)
+def fit_pca(df: DataFrame, features: Sequence[str], n_components: float | int = 0.95,
+            medians: MedianFit | None = None) -> PcaFit:
+    """Fit on ``df``; ``medians`` may be a fit already made over the same rows and features."""
+    medians = medians if medians is not None and medians.features == list(features) else fit_medians(df, features)
     kept = medians.kept
     if not kept:
         raise ValueError("no numeric feature has any value; nothing to decompose")

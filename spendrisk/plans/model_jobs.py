@@ -62,6 +62,13 @@ def ingest_forecast_revisions(spark: SparkSession, tables_dir: str, output_path:
     return spark.read.parquet(os.path.join(out, "revisions"))
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the ingest sets aside, counted per reason."""
+    from spendrisk.sources.forecasts import quarantine_summary as summarize
+
+    return summarize(ingest_revisions(read_forecast_revisions(spark, tables_dir)).quarantine)
+
+
 def ingest_supplier_attributes(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Build and write the supplier dimension (one row per trimmed key)."""
     out = output_path or output_dir(spark, "supplier_dimension")
@@ -182,7 +189,8 @@ def pca_fit(spark: SparkSession, tables_dir: str, n_components: float | int = 0.
         prepared, feats = _pca_features(spark, tables_dir, mode, target)
         if not feats:
             raise ValueError("no feature remains after selection")
-        return pca.fit_pca(prepared, feats, n_components)
+        medians = median_fit(spark, tables_dir, mode) if target == features.TARGET else None
+        return pca.fit_pca(prepared, feats, n_components, medians)
     return _remember(_memo_key(spark, tables_dir, "pca", n_components, mode, target), build)
 
 

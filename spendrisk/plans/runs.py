@@ -162,13 +162,13 @@ DASHBOARD_TABLES = {
 
 
 def _write_tables(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
-    """Write every dashboard table of ``rows``; returns (table, rows, path)."""
+    """Write every dashboard table of ``rows`` under ``out``; returns (table, rows)."""
     written = []
     for name, build in DASHBOARD_TABLES.items():
         path = os.path.join(out, name)
         build(rows).write.mode("overwrite").parquet(path)
-        written.append((name, spark.read.parquet(path).count(), path))
-    return spark.createDataFrame(written, "table_name string, rows bigint, path string")
+        written.append((name, spark.read.parquet(path).count()))
+    return spark.createDataFrame(written, "table_name string, rows bigint")
 
 
 def upload_dashboard_run(spark: SparkSession, tables_dir: str, threshold: float = 0.5,

@@ -96,6 +96,16 @@ def quarantine_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Quarantined rows per reason, with the landing window they came from."""
+    return quarantine.groupBy("quarantine_reason").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("source_file").alias("source_files"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )
+
+
 def winner_struct(columns: list[str] | None = None) -> Column:
     """A struct whose maximum is the current landing of an event revision.
 
