@@ -25,6 +25,18 @@ from pyspark.sql import functions as F
 from spendrisk.session import checkpoint_dir, shuffle_partitions
 
 DEFAULT_BUCKETS = 256
+# Small sides joined to large ones are broadcast up to this many rows.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its row count is at most ``max_rows``.
+
+    The table is persisted before counting so the count and the join read the
+    same rows; beyond the limit it stays a normal (shuffle) join side.
+    """
+    staged = df.persist()
+    return F.broadcast(staged) if staged.count() <= max_rows else staged
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,7 +104,12 @@ def running_sums(
         *[F.coalesce(F.sum(f"__bt_{c}").over(before), F.lit(0)).alias(f"__off_{c}") for c in sum_cols],
         *[F.sum(f"__bt_{c}").over(whole).alias(f"{c}_total") for c in sum_cols],
     )
-    joined = _null_safe_join(bucketed, offsets, [*by, "_bkt"]) if by else bucketed.join(offsets, "_bkt")
+    # Without groups the offsets table has at most ``buckets`` rows: broadcast it
+    # outright. With groups its size is checked first.
+    if by:
+        joined = _null_safe_join(bucketed, small_side(offsets), [*by, "_bkt"])
+    else:
+        joined = bucketed.join(F.broadcast(offsets), "_bkt")
     inside = (
         Window.partitionBy(*by, "_bkt").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

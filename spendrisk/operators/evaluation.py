@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendrisk.functions.columns import nan_to_null
-from spendrisk.functions.ordering import _null_safe_join, add_bucket, exact_quantiles, running_sums, value_bounds
+from spendrisk.functions.ordering import (
+    _null_safe_join,
+    add_bucket,
+    exact_quantiles,
+    running_sums,
+    small_side,
+    value_bounds,
+)
 
 
 def valid_scores(df: DataFrame, p: str = "p", y: str = "y") -> DataFrame:
@@ -286,7 +293,7 @@ def box_summary(scores: DataFrame) -> DataFrame:
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     # The whiskers are the most extreme scores inside the fences, so a score lies
     # outside the whiskers exactly when it lies outside the fences: one pass.
-    joined = rows.join(wide, "y")
+    joined = rows.join(small_side(wide), "y")
     out = joined.groupBy("y").agg(
         F.count(F.lit(1)).alias("rows"),
         F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),

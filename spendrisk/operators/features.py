@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendrisk.functions.columns import change_pct, period_start, safe_ratio
+from spendrisk.functions.ordering import BROADCAST_MAX_ROWS, small_side
 from spendrisk.sources.suppliers import JOINED_COLUMNS
 
 KEY = ["event_id", "forecast_version_date"]
 
-# Dimensions up to this many rows are broadcast to the fact; larger ones go
-# through a shuffle join (with adaptive skew splitting for hot suppliers).
-BROADCAST_MAX_ROWS = 2_000_000
-
 # Feature sets in their fixed order. Outcome columns (actual spend, variance,
 # absolute error, actual minus committed, the label) and keys are never features.
 PCA_FEATURES = [
@@ -156,10 +153,7 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, max_broadcast_rows
     adaptive execution splits when one key is hot.
     """
     extra = [c for c in dim.columns if c != key and c not in fact.columns]
-    dim = dim.select(key, *extra)
-    rows = dim.count()
-    side = F.broadcast(dim) if rows <= max_broadcast_rows else dim
-    return fact.join(side, on=key, how="left")
+    return fact.join(small_side(dim.select(key, *extra), max_broadcast_rows), on=key, how="left")
 
 
 def prepare_features(clean: DataFrame, suppliers: DataFrame | None = None) -> DataFrame:
