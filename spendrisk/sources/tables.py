@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendrisk.sources import schemas
@@ -38,10 +39,36 @@ def read_model_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "model_replies", schemas.MODEL_REPLIES)
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a CSV export with a header. Without a schema every column is text,
-    so that periods such as ``2025-01`` and markers such as ``NA`` are not guessed."""
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+MISSING_MARKERS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None"]
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV export with a header, every column as text, so that periods
+    such as ``2025-01`` and markers such as ``NA`` are not guessed at."""
+    return spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
+
+
+def coerce_types(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text columns to the declared types: numbers and timestamps that do not
+    parse, and missing-value markers, become null; NaN becomes null; columns
+    the schema does not name pass through; absent ones are left out."""
+    out = []
+    for field in schema.fields:
+        if field.name not in df.columns:
+            continue
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            out.append(c.alias(field.name))
+            continue
+        text = F.when(~F.trim(c.cast("string")).isin(*MISSING_MARKERS), F.trim(c.cast("string")))
+        typed = text.try_cast(field.dataType)
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            typed = F.when(~F.isnan(typed), typed)
+        out.append(typed.alias(field.name))
+    known = set(schema.fieldNames())
+    return df.select(*out, *[c for c in df.columns if c not in known])
+
+
+def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A scored CSV upload, typed like the scored export."""
+    return coerce_types(read_csv_text(spark, path), schemas.SCORED_FORECASTS)

@@ -102,3 +102,23 @@ def test_exact_quartiles_against_numpy(spark, sf001):
         p = np.array([x[0] for x in rows.filter(F.col("y") == y).select("p").collect()])
         q1, med, q3 = np.percentile(p, [25, 50, 75])
         assert math.isclose(r["q1"], q1) and math.isclose(r["median"], med) and math.isclose(r["q3"], q3)
+
+
+def test_csv_export_reads_back_typed(spark, sf001, tmp_path):
+    from spendrisk.sources.tables import coerce_types, read_csv_text
+    from spendrisk.sources import schemas
+
+    path = str(tmp_path / "flagged")
+    flagged = scored_jobs.threshold_scored(spark, sf001, export_path=path)
+    back = read_csv_text(spark, path)
+    assert back.count() == flagged.count()
+    typed = coerce_types(back.withColumnRenamed("p", "predicted_failure_probability"), schemas.SCORED_FORECASTS)
+    assert dict(typed.dtypes)["predicted_failure_probability"] == "double"
+    assert dict(typed.dtypes)["revision_number"] == "int"
+    original = sorted(r["p"] for r in flagged.select("p").collect())
+    assert sorted(r[0] for r in typed.select("predicted_failure_probability").collect()) == original
+    odd = spark.createDataFrame([("0.5", "NA", "2"), (" 0.25 ", "", "x")], "p string, spend string, rev string")
+    got = coerce_types(odd.toDF("predicted_failure_probability", "forecast_spend", "revision_number"),
+                       schemas.SCORED_FORECASTS).collect()
+    picked = [(r["predicted_failure_probability"], r["forecast_spend"], r["revision_number"]) for r in got]
+    assert picked == [(0.5, None, 2), (0.25, None, None)]
