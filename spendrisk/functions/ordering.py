@@ -92,6 +92,10 @@ def running_sums(
     by = list(by)
     key = "__order_key"
     staged = df.withColumn(key, (-F.col(order_col) if descending else F.col(order_col)).cast("double"))
+    # The input is read three times (bounds, range totals, final pass): write it
+    # once to the checkpoint folder instead of recomputing its lineage each time.
+    checkpoint_dir(df.sparkSession)
+    staged = staged.checkpoint(eager=True)
     bounds = value_bounds(staged, key, buckets)
     bucketed = add_bucket(staged, key, bounds)
 
