@@ -81,8 +81,8 @@ def usable_features(columns: list[str], wanted: list[str], target: str = TARGET)
     return [c for c in wanted if c in present and c != target and c not in NEVER_FEATURES]
 
 
-def outcome_columns(clean: DataFrame, threshold: float = 0.176) -> DataFrame:
-    """Signed error, absolute error and the rule-based failure flag per revision."""
+def outcome_expressions(threshold: float = 0.176) -> list:
+    """Signed error, absolute error and the rule-based failure flag as columns."""
     variance = F.col("actual_spend") - F.col("forecast_spend")
     abs_err = F.abs(variance)
     rule = (
@@ -91,8 +91,12 @@ def outcome_columns(clean: DataFrame, threshold: float = 0.176) -> DataFrame:
         .when(F.try_divide(abs_err, F.col("actual_spend")) > threshold, 1)
         .otherwise(0)
     )
-    return clean.select(*KEY, variance.alias("variance"), abs_err.alias("absolute_error"),
-                        rule.cast("int").alias("rule_failed_flag"))
+    return [variance.alias("variance"), abs_err.alias("absolute_error"), rule.cast("int").alias("rule_failed_flag")]
+
+
+def outcome_columns(clean: DataFrame, threshold: float = 0.176) -> DataFrame:
+    """Signed error, absolute error and the rule-based failure flag per revision."""
+    return clean.select(*KEY, *outcome_expressions(threshold))
 
 
 def with_revision_history(clean: DataFrame) -> DataFrame:

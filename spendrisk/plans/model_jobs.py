@@ -88,6 +88,13 @@ def derive_commitment_columns(spark: SparkSession, tables_dir: str) -> DataFrame
     return features.commitment_columns(ingest_revisions(read_forecast_revisions(spark, tables_dir)).clean)
 
 
+def revision_accuracy(spark: SparkSession, tables_dir: str, threshold: float = 0.176) -> DataFrame:
+    """Realised accuracy of clean revisions per revision number."""
+    from spendrisk.operators.accuracy import revision_accuracy as accuracy
+
+    return accuracy(clean_revisions(spark, tables_dir), threshold)
+
+
 def approx_programme_suppliers(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Rows and approximate distinct suppliers per programme (HyperLogLog++)."""
     clean = ingest_revisions(read_forecast_revisions(spark, tables_dir)).clean
