@@ -57,8 +57,8 @@ def ingest_forecast_revisions(spark: SparkSession, tables_dir: str, output_path:
     """Parse, quarantine, merge and write the clean revisions table."""
     result = ingest_revisions(read_forecast_revisions(spark, tables_dir))
     out = output_path or output_dir(spark, "clean_revisions")
-    result.quarantine.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    result.clean.write.mode("overwrite").parquet(os.path.join(out, "revisions"))
+    result.quarantine.write.parquet(os.path.join(out, "quarantine"))
+    result.clean.write.parquet(os.path.join(out, "revisions"))
     return spark.read.parquet(os.path.join(out, "revisions"))
 
 
@@ -72,7 +72,7 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_supplier_attributes(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Build and write the supplier dimension (one row per trimmed key)."""
     out = output_path or output_dir(spark, "supplier_dimension")
-    ingest_suppliers(read_supplier_attributes(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    ingest_suppliers(read_supplier_attributes(spark, tables_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -121,7 +121,7 @@ def prepare_features(spark: SparkSession, tables_dir: str, output_path: str | No
     if missing:
         print(f"prepare_features: columns not built for lack of inputs: {', '.join(missing)}")
     out = output_path or output_dir(spark, "prepared_revisions")
-    prepared.write.mode("overwrite").parquet(out)
+    prepared.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -261,7 +261,7 @@ def linear_score(spark: SparkSession, tables_dir: str, threshold: float = 0.5,
     rows, fit = linear_model(spark, tables_dir)
     scored = linear.score_linear(rows, fit, threshold)
     out = output_path or output_dir(spark, "linear_scores")
-    scored.write.mode("overwrite").parquet(out)
+    scored.write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -36,7 +36,7 @@ def pca_analysis_run(spark: SparkSession, tables_dir: str, n_components: float |
         "top_loadings": pca.top_loadings(loadings, 10),
     }
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(os.path.join(out, name))
+        df.write.parquet(os.path.join(out, name))
     return spark.read.parquet(os.path.join(out, "variance"))
 
 
@@ -87,11 +87,11 @@ def logistic_failure_model_run(spark: SparkSession, tables_dir: str, mode: str =
     model = model_jobs.logistic_model(spark, tables_dir, mode, fraction)
     rows = model_jobs.logistic_rows(spark, tables_dir, fraction)
     scored = model_jobs.logistic_scored_rows(spark, tables_dir, mode, threshold)
-    scored.write.mode("overwrite").option("header", True).csv(os.path.join(out, "scored_test_rows"))
+    scored.write.option("header", True).csv(os.path.join(out, "scored_test_rows"))
     valid = evaluation.valid_scores(scored, "predicted_failure_probability", features.TARGET)
-    evaluation.classification_report(valid, threshold).write.mode("overwrite").parquet(
+    evaluation.classification_report(valid, threshold).write.parquet(
         os.path.join(out, "classification_report"))
-    logistic.coefficient_ranking(model.coefficients(spark)).write.mode("overwrite").parquet(
+    logistic.coefficient_ranking(model.coefficients(spark)).write.parquet(
         os.path.join(out, "top_coefficients"))
     model.save(os.path.join(out, "model"))
     ranking = evaluation.ranking_summary(valid).select("roc_auc", "average_precision")
@@ -166,7 +166,7 @@ def _write_tables(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
     written = []
     for name, build in DASHBOARD_TABLES.items():
         path = os.path.join(out, name)
-        build(rows).write.mode("overwrite").parquet(path)
+        build(rows).write.parquet(path)
         written.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(written, "table_name string, rows bigint")
 

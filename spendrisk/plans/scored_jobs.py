@@ -93,7 +93,7 @@ def threshold_scored(spark: SparkSession, tables_dir: str, threshold: float = 0.
     """Flag rows with a usable score and export them as CSV with a header."""
     flagged = analytics.threshold_scored(scored(spark, tables_dir), threshold).select(*FLAGGED_COLUMNS)
     path = export_path or output_dir(spark, "threshold_scored")
-    flagged.write.mode("overwrite").option("header", True).csv(path)
+    flagged.write.option("header", True).csv(path)
     return flagged
 
 

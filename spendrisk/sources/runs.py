@@ -28,9 +28,9 @@ class SavedRun:
 def save_run(spark: SparkSession, path: str, tables: dict[str, DataFrame], metadata: dict) -> None:
     """Write each table as Parquet and the run parameters as one JSON document."""
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(os.path.join(path, name))
-    spark.createDataFrame([(json.dumps(metadata, sort_keys=True),)], "metadata string").coalesce(1).write.mode(
-        "overwrite").text(os.path.join(path, "metadata"))
+        df.write.parquet(os.path.join(path, name))
+    document = spark.createDataFrame([(json.dumps(metadata, sort_keys=True),)], "metadata string")
+    document.coalesce(1).write.text(os.path.join(path, "metadata"))
 
 
 def load_run(spark: SparkSession, path: str) -> SavedRun:

@@ -2,8 +2,9 @@
 
 A streaming aggregation keeps (sum of p, rows) per month in the checkpointed
 state store, so a restart neither loses nor double counts a batch. Each
-trigger rewrites the small result table (one row per month, bounded by the
-calendar) from the complete aggregate.
+trigger appends the complete result (one row per month, bounded by the
+calendar) under its batch id; readers take the newest batch. Nothing is
+deleted, and a replayed batch only repeats identical rows.
 """
 
 from __future__ import annotations
@@ -30,11 +31,19 @@ def write_result(result_path: str):
         batch.select(
             "month", (F.col("sum_p") / F.col("rows")).alias("mean_p"),
             (F.col("sum_p") / F.col("rows") * 100).alias("risk_pct"), F.col("rows").cast("long").alias("rows"),
-        ).write.mode("overwrite").parquet(result_path)
+            F.lit(batch_id).cast("long").alias("batch_id"),
+        ).write.mode("append").partitionBy("batch_id").parquet(result_path)
 
     return handle
 
 
+def read_result(spark: SparkSession, result_path: str) -> DataFrame:
+    """The monthly result of the newest batch."""
+    results = spark.read.parquet(result_path)
+    newest = results.agg(F.max("batch_id")).first()[0]
+    return results.filter(F.col("batch_id") == newest).drop("batch_id").distinct()
+
+
 def start_monthly_stream(spark: SparkSession, source_path: str, result_path: str, checkpoint_path: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True,
                          file_glob: str | None = None):
@@ -58,4 +67,4 @@ def stream_monthly_risk(spark: SparkSession, tables_dir: str, base_path: str | N
                                  os.path.join(base, "_checkpoint"),
                                  file_glob="scored_forecasts.parquet")
     query.awaitTermination()
-    return spark.read.parquet(result)
+    return read_result(spark, result)

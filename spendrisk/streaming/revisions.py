@@ -1,18 +1,19 @@
 """Continuous ingest of revision extracts, surviving stops and restarts.
 
 Each micro-batch is parsed and quarantined by the batch rules, reduced to its
-own winners per event revision, and written to a landing log under a folder
-named by the batch id. Re-running a batch after a restart overwrites exactly
-that folder, so no batch is lost or applied twice. The clean table is the
-winner per event and version date over the whole log; the winner rule (latest
-landing, then larger file, then larger forecast) is associative and
-commutative, so the result does not depend on batch boundaries, arrival order
-or restarts. ``compact`` writes that result as a snapshot.
+own winners per event revision, and appended to a landing log partitioned by
+batch id. Nothing is ever deleted: a batch re-run after a restart appends the
+same rows again, and because the winner rule (latest landing, then larger
+file, then larger forecast, then the remaining columns) is associative,
+commutative and idempotent, the clean table, the winner per event and version
+date over the whole log, does not depend on batch boundaries, arrival order,
+restarts or replays. ``compact`` writes that result as a new snapshot.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +30,10 @@ def merge_batch(base_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_revisions(batch)
         valid = parsed.filter(F.col("quarantine_reason").isNull()).select(*CLEAN_COLUMNS)
-        winners = latest_landings(valid)
-        winners.write.mode("overwrite").parquet(os.path.join(base_path, "landings", f"batch_id={batch_id}"))
-        quarantine_rows(parsed).write.mode("overwrite").parquet(
-            os.path.join(base_path, "quarantine", f"batch_id={batch_id}"))
+        winners = latest_landings(valid).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        winners.write.mode("append").partitionBy("batch_id").parquet(os.path.join(base_path, "landings"))
+        quarantine_rows(parsed).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
+            "append").partitionBy("batch_id").parquet(os.path.join(base_path, "quarantine"))
 
     return handle
 
@@ -60,10 +61,16 @@ def clean_table(spark: SparkSession, base_path: str) -> DataFrame:
     return latest_landings(log.select(*CLEAN_COLUMNS))
 
 
-def compact(spark: SparkSession, base_path: str, snapshot_path: str) -> DataFrame:
-    """Write the current clean table as a snapshot and read it back."""
-    clean_table(spark, base_path).write.mode("overwrite").parquet(snapshot_path)
-    return spark.read.parquet(snapshot_path)
+def quarantine_table(spark: SparkSession, base_path: str) -> DataFrame:
+    """Quarantined rows over every landed batch; a replayed batch's copies are identical rows."""
+    return spark.read.parquet(os.path.join(base_path, "quarantine")).distinct()
+
+
+def compact(spark: SparkSession, base_path: str) -> DataFrame:
+    """Write the current clean table as a new snapshot folder and read it back."""
+    snapshot = os.path.join(base_path, "snapshots", uuid.uuid4().hex)
+    clean_table(spark, base_path).write.parquet(snapshot)
+    return spark.read.parquet(snapshot)
 
 
 def _landing_schema(spark: SparkSession) -> T.StructType:
@@ -86,4 +93,4 @@ def stream_forecast_revisions(spark: SparkSession, tables_dir: str, base_path: s
                                   os.path.join(base, "_checkpoint"),
                                   file_glob="forecast_revisions.parquet")
     query.awaitTermination()
-    return compact(spark, base, os.path.join(base, "clean"))
+    return compact(spark, base)

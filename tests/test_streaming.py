@@ -48,7 +48,7 @@ def test_revision_stream_survives_restarts_and_equals_batch(spark, odd):
     streamed = revisions.clean_table(spark, base)
     expected = ingest_revisions(raw).clean
     assert rows_of_spark(streamed) == rows_of_spark(expected)
-    # Running batch 0 (the first piece fed) again changes nothing.
+    # Running batch 0 (the first piece fed) again appends the same rows and changes nothing.
     handler = revisions.merge_batch(base)
     handler(spark.read.parquet(files[2]), 0)
     assert rows_of_spark(revisions.clean_table(spark, base)) == rows_of_spark(expected)
@@ -64,7 +64,7 @@ def test_monthly_stream_equals_batch(spark, odd):
     for batch in ([files[1]], [files[0], files[2]]):
         feed(batch, source)
         monthly.start_monthly_stream(spark, source, result, ckpt, max_files_per_trigger=1).awaitTermination()
-    got = {r["month"]: r for r in spark.read.parquet(result).collect()}
+    got = {r["month"]: r for r in monthly.read_result(spark, result).collect()}
     want = {r["month"]: r for r in analytics.monthly_risk(analytics.usable(analytics.scored_view(scored))).collect()}
     assert set(got) == set(want)
     for m, r in want.items():
