@@ -316,11 +316,12 @@ def approx_box_summary(scores: DataFrame, accuracy: int = 10000) -> DataFrame:
              F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q3"))
 
 
-def approx_roc_auc(valid: DataFrame, bins: int = 4096) -> DataFrame:
+def approx_roc_auc(valid: DataFrame, bins: int = 4096, max_error: float = 0.005) -> DataFrame:
     """ROC AUC over score ranges from one sketch: scores sharing a range count as
-    ties. Only the pairs inside one range can be misjudged, so with about
-    n / bins rows per range the error stays far below 0.005 unless a single
-    range holds a large share of both classes."""
+    ties. Only pairs inside one range can be misjudged, by at most one half
+    each, so ``sum(pos_b * neg_b) / (2 * P * N)`` bounds the error; when that
+    bound exceeds ``max_error`` (one range holding much of both classes) the
+    exact distributed AUC is returned instead, so the stated error always holds."""
     bounds = value_bounds(valid, "p", bins)
     per_bin = add_bucket(valid, "p", bounds, "bin").groupBy("bin").agg(
         F.sum("y").cast("long").alias("pos"), F.sum(1 - F.col("y")).cast("long").alias("neg"),
@@ -328,14 +329,21 @@ def approx_roc_auc(valid: DataFrame, bins: int = 4096) -> DataFrame:
     )
     steps = running_sums(per_bin, "p", ["pos", "neg"], descending=True, buckets=1)
     term = F.col("pos") * ((F.col("neg_total") - F.col("neg_cum")) + 0.5 * F.col("neg"))
-    summary = steps.agg(F.sum(term).alias("__t"), F.first("pos_total").alias("pos_all"), F.first("neg_total").alias("neg_all"))
+    summary = steps.agg(
+        F.sum(term).alias("__t"), F.sum(F.col("pos") * F.col("neg")).alias("__pairs"),
+        F.first("pos_total").alias("pos_all"), F.first("neg_total").alias("neg_all"),
+    ).first()
     counts = valid.agg(
         F.coalesce(F.sum("y"), F.lit(0)).cast("long").alias("positives"),
         F.coalesce(F.sum(1 - F.col("y")), F.lit(0)).cast("long").alias("negatives"),
     )
-    auc = summary.select(F.when((F.col("pos_all") > 0) & (F.col("neg_all") > 0), F.col("__t") / (F.col("pos_all") * F.col("neg_all")))
-                         .alias("roc_auc_approx"))
-    return attach(counts, auc, [])
+    npos, nneg = summary["pos_all"] or 0, summary["neg_all"] or 0
+    if npos == 0 or nneg == 0:
+        return counts.withColumn("roc_auc_approx", F.lit(None).cast("double"))
+    if summary["__pairs"] / (2.0 * npos * nneg) > max_error:
+        exact = ranking_summary(valid).select(F.col("roc_auc").alias("roc_auc_approx"))
+        return attach(counts, exact, [])
+    return counts.withColumn("roc_auc_approx", F.lit(summary["__t"] / (float(npos) * float(nneg))))
 
 
 def evaluation_by_scope(valid: DataFrame, threshold: float = 0.5, by: str = "programme_id") -> DataFrame:

@@ -143,3 +143,11 @@ def test_scope_filter_falls_back(spark):
     assert len(got) == 1 and got[0]["fell_back"] is True
     kept = analytics.scope_filter(flagged, region="UK").collect()
     assert kept[0]["fell_back"] is False
+
+
+def test_approx_auc_falls_back_when_one_range_holds_both_classes(spark):
+    rows = [(0.5, i % 2) for i in range(200)] + [(0.9, 1), (0.1, 0)]
+    df = spark.createDataFrame(rows, "p double, y int")
+    exact = evaluation.roc_auc(df).first()["roc_auc"]
+    got = evaluation.approx_roc_auc(df, bins=1).first()["roc_auc_approx"]
+    assert abs(got - exact) < 1e-12
