@@ -351,10 +351,13 @@ def portfolio_kpis(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def supplier_summary(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("supplier_id").agg(
-        F.avg("p").alias("mean_p"), F.count(F.lit(1)).alias("rows"),
-        *[F.min(c).alias(c) for c in ("commodity", "contract_type", "supplier_profile", "region")],
-    )
+    """Per supplier: mean risk, rows and one non-null value of each attribute
+    (null when the attribute column is absent)."""
+    attributes = [
+        (F.min(c) if c in rows.columns else F.lit(None).cast("string")).alias(c)
+        for c in ("commodity", "contract_type", "supplier_profile", "region")
+    ]
+    return rows.groupBy("supplier_id").agg(F.avg("p").alias("mean_p"), F.count(F.lit(1)).alias("rows"), *attributes)
 
 
 def supplier_watchlist(rows: DataFrame, top_n: int = 5) -> DataFrame:
