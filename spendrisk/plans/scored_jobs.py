@@ -176,6 +176,11 @@ def programme_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.risk_alerts(scored_rows(spark, tables_dir), by=["programme_id"])
 
 
+def supplier_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three alert families for every supplier in one job (null is a group)."""
+    return alerts.risk_alerts(scored_rows(spark, tables_dir), by=["supplier_id"])
+
+
 def trend_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.trend_direction(scored_rows(spark, tables_dir))
 
