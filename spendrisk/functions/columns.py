@@ -23,10 +23,6 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def null_double() -> Column:
-    return F.lit(None).cast("double")
-
-
 def nan_to_null(c: str | Column) -> Column:
     """NaN is not null in Spark; the jobs treat it as missing."""
     c = col_of(c)

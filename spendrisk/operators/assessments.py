@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from spendrisk.functions.ordering import _null_safe_join
 from spendrisk.operators import alerts, analytics, trends
 
-HIGH_RISK = 0.5
-
 
 def _single_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Attach the single row of ``right`` to every row of ``left`` by value."""

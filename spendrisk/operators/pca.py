@@ -231,21 +231,9 @@ DRIVER_GLOSSARY = [
     ("forecast_change_direction", "Direction of the latest revision", "Revisions that keep moving one way show bias."),
     ("confidence_band", "Stated forecast confidence", "Low-confidence forecasts fail more often."),
 ]
-DEFAULT_REASON = "{} characteristics"
 DEFAULT_EFFECT = "This driver moves forecast volatility and failure risk."
 
 
-def describe_driver(name: str) -> tuple[str, str]:
-    lower = name.lower()
-    for key, reason, effect in DRIVER_GLOSSARY:
-        if key == lower:
-            return reason, effect
-    for key, reason, effect in DRIVER_GLOSSARY:
-        if key in lower:
-            return reason, effect
-    return DEFAULT_REASON.format(name), DEFAULT_EFFECT
-
-
 def driver_ranking(loadings: DataFrame, component_number: int, top_n: int = 10) -> DataFrame:
     """Top features of one component with a High / Medium / Low tier and a reason."""
     comp = loadings.filter(F.col("component_number") == component_number)

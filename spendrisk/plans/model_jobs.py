@@ -190,8 +190,11 @@ def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- PCA ------------------------------------------------------------------------
 
-def pca_fit(spark: SparkSession, tables_dir: str, n_components: float | int = 0.95, mode: str = "full",
+def pca_fit(spark: SparkSession, tables_dir: str, n_components: float | int | str = 0.95, mode: str = "full",
             target: str = features.TARGET) -> pca.PcaFit:
+    """PCA of the prepared features; ``n_components`` is a count ('5', 5) or a variance fraction ('0.95')."""
+    n_components = pca.parse_n_components(n_components)
+
     def build():
         prepared, feats = _pca_features(spark, tables_dir, mode, target)
         if not feats:

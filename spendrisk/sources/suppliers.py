@@ -19,13 +19,6 @@ ATTRIBUTE_COLUMNS = [
     "quality_incidents_ytd",
 ]
 
-DIMENSION_COLUMNS = [
-    "supplier_id",
-    *ATTRIBUTE_COLUMNS,
-    "payment_terms_days",
-    "strategic_flag_num",
-    "new_supplier_flag_num",
-]
 
 # Columns the supplier dimension contributes to prepared forecast rows.
 JOINED_COLUMNS = [

@@ -48,6 +48,8 @@ def test_revision_stream_survives_restarts_and_equals_batch(spark, odd):
     streamed = revisions.clean_table(spark, base)
     expected = ingest_revisions(raw).clean
     assert rows_of_spark(streamed) == rows_of_spark(expected)
+    quarantined = revisions.quarantine_table(spark, base).drop("batch_id")
+    assert rows_of_spark(quarantined) == rows_of_spark(ingest_revisions(raw).quarantine.distinct())
     # Running batch 0 (the first piece fed) again appends the same rows and changes nothing.
     handler = revisions.merge_batch(base)
     handler(spark.read.parquet(files[2]), 0)
