@@ -178,9 +178,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     # One row: N, V and the number of training texts.
     whole = (
         totals.groupBy("bucket").agg(F.first("tokens").alias("tokens"), F.first("distinct").alias("distinct"))
-        .agg(F.sum("tokens").alias("train_tokens"), F.sum("distinct").alias("train_words"), F.lit(1).alias("one"))
+        .agg(F.struct(F.sum("tokens").alias("train_tokens"), F.sum("distinct").alias("train_words")).alias("whole"))
     )
-    replies = totals.drop("tokens", "distinct").withColumn("one", F.lit(1)).join(F.broadcast(whole), "one").drop("one")
+    replies = totals.drop("tokens", "distinct").withColumn("whole", whole.scalar()).select("*", "whole.*").drop("whole")
     schema = (
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

@@ -140,14 +140,17 @@ def shingle_sets(texts: Texts, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, n
     fits = at + size <= words.first[owner + 1]
     short = np.flatnonzero((count > 0) & (count < size))
     whole = [window_hashes(hashes[words.first[i] : words.first[i + 1]], count[i])[0] for i in short]
-    owner = np.concatenate([owner[fits], short])
-    value = np.concatenate([full[fits], np.array(whole, np.uint64)])
-    order = np.lexsort((value, owner))
-    owner, value = owner[order], value[order]
+    number = np.where(count < size, count > 0, count - size + 1)
+    bounds = np.append(0, np.cumsum(number))
+    value = np.zeros(int(bounds[-1]), np.uint64)
+    value[bounds[short]] = np.array(whole, np.uint64)
+    value[spread(bounds[:-1], np.where(count < size, 0, number))] = full[fits]
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        value[a:b].sort()
     new = np.ones(len(value), bool)
-    new[1:] = (owner[1:] != owner[:-1]) | (value[1:] != value[:-1])
-    owner, value = owner[new], value[new]
-    return value, np.searchsorted(owner, np.arange(len(count) + 1))
+    new[1:] = value[1:] != value[:-1]
+    new[bounds[:-1][number > 0]] = True
+    return value[new], np.append(0, np.cumsum(new))[bounds]
 
 
 def find_units(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
