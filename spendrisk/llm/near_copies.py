@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from spendrisk.llm.components import connected_components
 from spendrisk.llm.shared import find_shared
-from spendrisk.llm.tables import map_texts, read_table
+from spendrisk.llm.tables import map_texts, read_table, small_side
 from spendrisk.llm.tokens import Texts, shingle_sets
 from spendrisk.session import checkpoint_dir
 
@@ -57,7 +57,7 @@ def _sets(texts: Texts) -> dict:
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of nodes whose sets are similar, by exact intersection."""
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b")
+    both = side("a").join(small_side(pairs, 24), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b")
 
     def compare(batches):
         for batch in batches:
@@ -105,14 +105,14 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     counts = find_shared(numbered, shingle_sets).checkpoint()
     candidates = counts.where(100 * F.col("n_shared") >= PERCENT * F.col("n_parts")).select("row")
     found = map_texts(
-        numbered.join(candidates, "row"), _sets, "digest binary, signature array<long>, shingles array<long>", keep=["row", "doc_id"]
+        numbered.join(small_side(candidates, 16), "row"), _sets, "digest binary, signature array<long>, shingles array<long>", keep=["row", "doc_id"]
     ).select("doc.*", "digest", "signature", "shingles").checkpoint()
 
-    nodes = found.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    members = found.select("row", "doc_id", "digest").join(nodes, "digest").select("row", "doc_id", "node")
-    sets = found.join(nodes, "digest").where("doc_id = node").dropDuplicates(["digest"]).select(
+    nodes = found.groupBy("digest").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("digest", F.col("first.doc_id").alias("node"), "first.row").checkpoint()
+    copies = found.select("doc_id", "digest").join(nodes, "digest").where("doc_id != node").select("doc_id", "node")
+    sets = found.join(small_side(nodes.select("row", "node"), 24), "row").select(
         "node", "signature", "shingles", F.size("shingles").alias("size")
-    ).checkpoint()
+    )
 
     first = F.col("size") - F.ceil(F.col("size") * PERCENT / 100) + 1
     band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100.0 / PERCENT)) + 1e-9)
@@ -120,14 +120,14 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     hubs = postings.groupBy("shingle", "band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     votes = postings.join(hubs, ["shingle", "band"]).where("node != hub").groupBy("node", "hub").count()
     to_hub = votes.groupBy("node").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("b")).select(F.col("node").alias("a"), "b")
-    # Rows with the same id and different sets are one node each way.
-    links = _similar(to_hub, sets).union(members.where("doc_id != node").select("doc_id", "node")).checkpoint()
+    links = _similar(to_hub.checkpoint(), sets).union(copies).checkpoint()
 
     joined = connected_components(links).checkpoint()
-    placed = postings.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = postings.join(small_side(joined, 24), "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_postings = placed.join(mixed.select("shingle"), "shingle").join(sets.select("node", "signature"), "node")
-    more = _similar(_tile_pairs(open_postings), sets)
+    signatures = small_side(sets.select("node", "signature"), 8 * SIGNATURE_WORDS + 40)
+    open_postings = placed.join(mixed.select("shingle"), "shingle").join(signatures, "node")
+    more = _similar(_tile_pairs(open_postings).checkpoint(), sets)
     joined = connected_components(links.union(more))
 
     return (

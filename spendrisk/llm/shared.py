@@ -2,7 +2,8 @@
 
 Sending every part through a shuffle as a row would cost many times the text. Here a
 task sends, for some megabytes of text, one row to each bucket with 4-byte prints
-packed together, and the bucket's task finds the prints that occur again. Two
+packed together. The bucket's task finds the prints that occur again and answers in one
+row, and the answers of all buckets are added up for each text. Two
 different parts may share a print, in about one of two thousand cases when a bucket
 gets two million of them: a part called shared need not be, a part that is shared is
 never missed.
@@ -15,7 +16,6 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spendrisk.llm.tokens import Texts, text_slices
 from spendrisk.session import shuffle_partitions
@@ -47,33 +47,52 @@ def find_shared(texts: DataFrame, parts: Callable[[Texts], tuple[np.ndarray, np.
                     part = slice(ends[b], ends[b + 1])
                     first = np.flatnonzero(np.diff(owner[part], prepend=-1))
                     found.append((
-                        b, rows[owner[part][first]].tobytes(), np.diff(first, append=ends[b + 1] - ends[b]).astype(np.int32).tobytes(),
+                        b, int(rows[0]), rows[owner[part][first]].tobytes(), np.diff(first, append=ends[b + 1] - ends[b]).astype(np.int32).tobytes(),
                         prints[part].tobytes(), place[part].tobytes() if places else b"",
                     ))
-                columns = list(zip(*found, strict=True)) or [[]] * 5
+                columns = list(zip(*found, strict=True)) or [[]] * 6
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0], pa.int64()), *[pa.array(c, pa.binary()) for c in columns[1:]]],
-                    ["bucket", "rows", "counts", "prints", "places"],
+                    [*[pa.array(c, pa.int64()) for c in columns[:2]], *[pa.array(c, pa.binary()) for c in columns[2:]]],
+                    ["bucket", "sender", "rows", "counts", "prints", "places"],
                 )
 
+    def whole(table: pa.Table, name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
     def compare(table: pa.Table) -> pa.Table:
-        whole = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        rows, counts, prints = whole("rows", np.int64), whole("counts", np.int32), whole("prints", np.uint32)
+        counts, prints = whole(table, "counts", np.int32), whole(table, "prints", np.uint32)
         order = np.argsort(prints)
         same = prints[order[1:]] == prints[order[:-1]]
-        shared = np.zeros(len(prints) + 1, np.int64)
+        shared = np.zeros(len(prints), np.int32)
         shared[order[1:][same]] = shared[order[:-1][same]] = 1
-        first = np.cumsum(counts) - counts
-        n_shared = np.add.reduceat(shared, first)
-        out = {"row": pa.array(rows), "n_parts": pa.array(counts, pa.int64()), "n_shared": pa.array(n_shared)}
+        n_shared = np.add.reduceat(shared, np.cumsum(counts) - counts).astype(np.int32)
+        parts = lambda values, sizes: pa.array([v.tobytes() for v in np.split(values, np.cumsum(sizes)[:-1])], pa.binary())
+        texts_sent = [len(x) // 8 for x in table.column("rows").to_pylist()]
+        prints_sent = np.array([len(x) // 4 for x in table.column("prints").to_pylist()])
+        out = {"sender": table.column("sender"), "rows": table.column("rows"), "counts": table.column("counts")}
+        out |= {"shared": parts(n_shared, texts_sent), "places": table.column("places")}
+        if places:
+            ends = np.cumsum(prints_sent)
+            found = np.diff(np.append(0, np.cumsum(shared))[np.append(0, ends)])
+            out["places"] = parts(whole(table, "places", np.int32)[shared > 0], found)
+        return pa.table(out)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        rows, place = np.unique(whole(table, "rows", np.int64), return_inverse=True)
+        shared = whole(table, "shared", np.int32)
+        total = lambda values: pa.array(np.bincount(place, weights=values, minlength=len(rows)).astype(np.int64))
+        out = {"row": pa.array(rows), "n_parts": total(whole(table, "counts", np.int32)), "n_shared": total(shared)}
         if places:
-            bounds = np.append(0, np.cumsum(n_shared)).astype(np.int32)
-            out["places"] = pa.ListArray.from_arrays(pa.array(bounds), pa.array(whole("places", np.int32)[shared[:-1] > 0]))
+            owner, found = np.repeat(place, shared), whole(table, "places", np.int32)
+            bounds = np.append(0, np.cumsum(out["n_shared"].to_numpy())).astype(np.int32)
+            out["places"] = pa.ListArray.from_arrays(pa.array(bounds), pa.array(found[np.lexsort((found, owner))]))
         return pa.table(out)
 
-    sent = texts.select("row", "text").mapInArrow(send, "bucket long, rows binary, counts binary, prints binary, places binary")
+    sent = texts.select("row", "text").mapInArrow(
+        send, "bucket long, sender long, rows binary, counts binary, prints binary, places binary"
+    )
+    answers = sent.groupBy("bucket").applyInArrow(
+        compare, "sender long, rows binary, counts binary, shared binary, places binary"
+    )
     schema = "row long, n_parts long, n_shared long" + ", places array<int>" * places
-    sums = [F.sum("n_parts").alias("n_parts"), F.sum("n_shared").alias("n_shared")]
-    if places:
-        sums.append(F.array_sort(F.flatten(F.collect_list("places"))).alias("places"))
-    return sent.groupBy("bucket").applyInArrow(compare, schema).groupBy("row").agg(*sums)
+    return answers.groupBy("sender").applyInArrow(add_up, schema)

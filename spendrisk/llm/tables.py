@@ -11,11 +11,22 @@ from pyspark.sql.types import StructType
 
 from spendrisk.llm.tokens import Texts, text_slices
 
+# Tables that grow with the data are broadcast up to this size, and shuffled beyond.
+BROADCAST_BYTES = 16 << 20
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def small_side(df: DataFrame, row_bytes: int) -> DataFrame:
+    """``df``, marked for broadcast if its rows of about ``row_bytes`` stay below the limit.
+
+    ``df`` should be checkpointed, as it is counted first.
+    """
+    return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+
+
 def map_texts(docs: DataFrame, measure: Callable[[Texts], dict], fields: str, keep: Sequence[str] = ("*",), column: str | None = None) -> DataFrame:
     """Add what ``measure`` finds in each whole text.
 
