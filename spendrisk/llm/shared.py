@@ -21,12 +21,13 @@ from spendrisk.llm.tokens import Texts, text_slices
 from spendrisk.session import shuffle_partitions
 
 
-def find_shared(texts: DataFrame, parts: Callable[[Texts], tuple[np.ndarray, np.ndarray]], places: bool = False) -> DataFrame:
+def find_shared(texts: DataFrame, parts: Callable[[Texts], tuple[np.ndarray, np.ndarray]], places: bool = False, frequent: int = 1 << 30) -> DataFrame:
     """``row, n_parts, n_shared`` of each text that has parts, and on request ``places``.
 
     ``texts`` has ``row`` (a unique number) and ``text``. ``parts`` gives the hashes of
     some texts' parts and the bounds of each text's. ``places`` lists the shared
-    parts of a text by their number in it.
+    parts of a text by their number in it; number ``k`` stands as ``-1 - k`` where the
+    part occurs over ``frequent`` times.
     """
     buckets = min(shuffle_partitions(texts.sparkSession), 1 << 16)
 
@@ -74,7 +75,11 @@ def find_shared(texts: DataFrame, parts: Callable[[Texts], tuple[np.ndarray, np.
         if places:
             ends = np.cumsum(prints_sent)
             found = np.diff(np.append(0, np.cumsum(shared))[np.append(0, ends)])
-            out["places"] = parts(whole(table, "places", np.int32)[shared > 0], found)
+            first = np.flatnonzero(np.append(True, ~same))
+            often = np.zeros(len(prints), bool)
+            often[order] = np.repeat(np.diff(first, append=len(prints)) > frequent, np.diff(first, append=len(prints)))
+            place = whole(table, "places", np.int32)
+            out["places"] = parts(np.where(often, -1 - place, place)[shared > 0], found)
         return pa.table(out)
 
     def add_up(table: pa.Table) -> pa.Table:

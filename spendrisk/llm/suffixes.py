@@ -8,13 +8,12 @@ sorted one bucket at a time:
    hash in its first 100 bytes. Equal suffixes have equal anchors. Neighbours mostly
    share one, so a run of them is sent as one piece of text. Runs whose anchor occurs
    nowhere else have no equal and stay where they are.
-2. Equal runs are merged before they are sorted.
+2. An anchor that occurs very often would overfill its bucket. Its equal runs are merged
+   on the way, and what is left is dealt out by the suffixes' own bytes.
 3. A bucket is sorted by the first bytes of its suffixes. Long ties are resolved by a
    difference cover: a few places in every 31 have their ranks computed first, and
    for any two suffixes some small step leads both to such a place. One comparison
    of ranks then replaces that of the bytes.
-4. An anchor with very many different runs would overfill its bucket. Its suffixes
-   are dealt out by their own bytes instead.
 
 Defined cases: a null text is empty; texts under 100 bytes lose nothing; of rows with
 the same id the one read first counts as earlier.
@@ -42,8 +41,10 @@ PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
 # Bytes that a rank compares, so that a step of up to PERIOD - 1 stays inside the suffix.
 RANKED = LENGTH - PERIOD + 1
-# Different runs of one anchor from which on its suffixes are dealt out by themselves.
-BUSY_RUNS = 500
+# Runs that a bucket gets on average.
+BUCKET_RUNS = 20_000
+# Occurrences of an anchor above which its suffixes are dealt out by their own bytes.
+BUSY_RUNS = BUCKET_RUNS // 4
 _CHUNK = 1 << 22
 
 _residue = np.arange(PERIOD)
@@ -163,34 +164,42 @@ def _runs(flags: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at[first], np.diff(first, append=len(at))
 
 
-def _send_runs(numbered: DataFrame, shared: DataFrame) -> DataFrame:
-    """``anchor, piece, doc_id, row, start`` of each run whose anchor occurs again."""
+def _numbers(places: np.ndarray) -> np.ndarray:
+    """The number of each run, whether its anchor is a frequent one or not."""
+    return np.where(places < 0, -1 - places, places)
+
+
+def _send_runs(both: DataFrame) -> DataFrame:
+    """``anchor, busy, piece, doc_id, row, start`` of each run whose anchor occurs again."""
     def run(batches):
         for batch in batches:
             for row, texts in text_slices(batch.column("text")):
                 n = len(texts.offsets) - 1
                 places = batch.column("places").slice(row, n)
                 hashes, start, end, bounds = anchor_runs(texts)
-                owner = np.repeat(np.arange(n), places.value_lengths().to_numpy())
-                picked = bounds[owner] + places.flatten().to_numpy()
+                owner = np.repeat(np.arange(n), places.value_lengths().fill_null(0).to_numpy())
+                place = places.flatten().to_numpy()
+                picked = bounds[owner] + _numbers(place)
                 start, size = start[picked], end[picked] - start[picked] + LENGTH - 1
                 ends = np.append(0, np.cumsum(size)).astype(np.int32)
                 pieces = pa.BinaryArray.from_buffers(
                     pa.binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(texts.data[spread(start, size)])]
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[picked].view(np.int64)), pieces, batch.column("doc_id").slice(row, n).take(pa.array(owner)),
+                    [pa.array(hashes[picked].view(np.int64)), pa.array(place < 0), pieces, batch.column("doc_id").slice(row, n).take(pa.array(owner)),
                      batch.column("row").slice(row, n).take(pa.array(owner)), pa.array(start - texts.offsets[owner])],
-                    ["anchor", "piece", "doc_id", "row", "start"],
+                    ["anchor", "busy", "piece", "doc_id", "row", "start"],
                 )
 
-    both = numbered.join(shared.select("row", "places"), "row").select("row", "doc_id", "text", "places")
-    return both.mapInArrow(run, "anchor long, piece binary, doc_id long, row long, start long")
+    return both.mapInArrow(run, "anchor long, busy boolean, piece binary, doc_id long, row long, start long")
 
 
 def _sort_bucket(table: pa.Table) -> pa.Table:
     """The suffixes of a bucket that have no equal before them, as runs in their documents."""
     table = table.sort_by([("doc_id", "ascending"), ("row", "ascending"), ("start", "ascending")])
+    # Of equal runs only the first can hold a first suffix.
+    code = table.column("piece").combine_chunks().dictionary_encode().indices.to_numpy()
+    table = table.take(pa.array(np.unique(code, return_index=True)[1]))
     pieces = table.column("piece").combine_chunks()
     data = np.frombuffer(b"".join(pieces.to_pylist()), np.uint8)
     ends = np.cumsum(pc.binary_length(pieces).to_numpy())
@@ -202,23 +211,24 @@ def _sort_bucket(table: pa.Table) -> pa.Table:
     return pa.table({"row": pa.array(table.column("row").to_numpy()[piece]), "start": pa.array(start), "size": pa.array(size)})
 
 
-def find_firsts(numbered: DataFrame, shared: DataFrame) -> DataFrame:
-    """``row, start, size``: suffixes in shared runs that have no equal before them."""
-    sent = _send_runs(numbered, shared)
-    runs = sent.groupBy("anchor", "piece").agg(F.min(F.struct("doc_id", "row", "start")).alias("first")).select("anchor", "piece", "first.*").checkpoint()
-    busy = runs.groupBy("anchor").count().where(F.col("count") > BUSY_RUNS).select("anchor", F.lit(True).alias("busy")).checkpoint()
-    marked = runs.join(busy, "anchor", "left")
-    buckets = max(shuffle_partitions(numbered.sparkSession), runs.count() // 20_000)
+def find_firsts(both: DataFrame, n_runs: int) -> DataFrame:
+    """``row, start, size``: suffixes in shared runs that have no equal before them.
+
+    ``both`` has ``row, doc_id, text`` and the ``places`` of the text's shared runs.
+    """
+    sent = _send_runs(both)
+    buckets = max(shuffle_partitions(both.sparkSession), n_runs // BUCKET_RUNS)
     sorted_runs = (
-        marked.where("busy is null").drop("busy")
+        sent.where("not busy").drop("busy")
         .groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket"))
         .applyInArrow(_sort_bucket, "row long, start long, size long")
     )
-    each = marked.where("busy").select("piece", "doc_id", "row", "start", F.explode(F.sequence(F.lit(0), F.length("piece") - LENGTH)).alias("at"))
+    first = F.min(F.struct("doc_id", "row", "start")).alias("first")
+    merged = sent.where("busy").groupBy("piece").agg(first).select("piece", "first.*")
+    each = merged.select("piece", "doc_id", "row", "start", F.explode(F.sequence(F.lit(0), F.length("piece") - LENGTH)).alias("at"))
     dealt = (
-        each.groupBy(F.substring("piece", F.col("at") + 1, F.lit(LENGTH)).alias("suffix"))
-        .agg(F.min(F.struct("doc_id", "row", (F.col("start") + F.col("at")).alias("start"))).alias("first"))
-        .select("first.row", "first.start", F.lit(1).cast("long").alias("size"))
+        each.select("doc_id", "row", (F.col("start") + F.col("at")).alias("start"), F.substring("piece", F.col("at") + 1, F.lit(LENGTH)).alias("suffix"))
+        .groupBy("suffix").agg(first).select("first.row", "first.start", F.lit(1).cast("long").alias("size"))
     )
     return sorted_runs.union(dealt)
 
@@ -228,7 +238,7 @@ def _covered(texts: Texts, places: pa.Array, firsts: pa.Array) -> np.ndarray:
     n = len(texts.offsets) - 1
     _, start, end, bounds = anchor_runs(texts)
     owner = np.repeat(np.arange(n), places.value_lengths().fill_null(0).to_numpy())
-    picked = bounds[owner] + places.flatten().to_numpy()
+    picked = bounds[owner] + _numbers(places.flatten().to_numpy())
     again = np.zeros(len(texts.data), bool)
     again[spread(start[picked], end[picked] - start[picked])] = True
     owner = np.repeat(np.arange(n), firsts.value_lengths().fill_null(0).to_numpy())
@@ -264,10 +274,12 @@ def _apply(docs: DataFrame, measure, fields: str, keep: tuple) -> DataFrame:
     """What ``measure`` finds in each text with its repeated bytes."""
     checkpoint_dir(docs.sparkSession)
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.struct(*keep).alias("doc"))
-    shared = find_shared(numbered, _anchors, places=True).where("n_shared > 0").checkpoint()
-    firsts = find_firsts(numbered, shared).groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("firsts"))
-    both = numbered.join(shared.select("row", "places"), "row", "left").join(firsts, "row", "left")
-    packed = both.select("doc", "text", "places", "firsts")
+    shared = find_shared(numbered, _anchors, places=True, frequent=BUSY_RUNS).where("n_shared > 0").checkpoint()
+    n_runs = shared.agg(F.sum("n_shared")).first()[0] or 0
+    # Joined once: both uses have the same columns, so Spark shuffles the texts once for both.
+    both = numbered.join(shared.select("row", "places"), "row", "left")
+    firsts = find_firsts(both, n_runs).groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("firsts"))
+    packed = both.join(firsts, "row", "left")
     return packed.mapInArrow(_measured(measure), f"doc {packed.schema['doc'].dataType.simpleString()}, {fields}")
 
 
@@ -284,7 +296,7 @@ def _measured(measure):
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with every repeated string taken out of all texts but the first."""
-    cut = _apply(docs, _remaining, "remaining string", ("*",))
+    cut = _apply(docs, _remaining, "remaining string", tuple(f"`{c}`" for c in docs.columns if c != "text"))
     new = {"text": F.col("remaining"), "n_chars": F.length("remaining").cast("long")}
     return cut.select(*[new[c].alias(c) if c in new else F.col(f"doc.`{c}`") for c in docs.columns])
 
