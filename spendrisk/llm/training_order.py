@@ -148,7 +148,7 @@ def write_shards(docs: DataFrame, ranks: bytes, path: str, length: int = SEQUENC
     placed = split.mapInArrow(encode, "shard long, place long, record binary")
     partitions = max(1, min(-(-total // shard_size), 4 * shuffle_partitions(docs.sparkSession)))
     (
-        placed.repartitionByRange(partitions, "shard")
+        placed.repartition(partitions, "shard")
         .sortWithinPartitions("shard", "place")
         .select("shard", F.col("record").cast("string").alias("value"))
         .write.partitionBy("shard")
