@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # Text shapes accepted for dates: ISO day with an optional time of day, or a
 # day-first slash date. Anything else (including impossible days) reads as null.
-TIME_OF_DAY = r"^([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?$"
-PERIOD = r"^\d{4}-(0[1-9]|1[0-2])$"
+TIME_OF_DAY = r"^([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?\z"
+PERIOD = r"^\d{4}-(0[1-9]|1[0-2])\z"
 # A decimal number written as text (sign, digits, optional fraction and exponent).
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # White space trimmed from keys: space, tab, line feed, carriage return, form feed, vertical tab.
 EDGE_SPACE_CHARS = " \t\n\r\f\u000b"
 

@@ -150,7 +150,7 @@ def director_assessment(rows: DataFrame, by: Sequence[str] = ("programme_id",))
         F.slice("pressure_hits", 1, 2).alias("pressure_quoted"), state.alias("overall_state"),
         confidence.alias("budget_confidence"),
         F.transform(F.slice(live, 1, 2), lambda s: s["family"]).alias("leading_alerts"),
-        F.slice(F.element_at(live, 1)["hits"], 1, 2).alias("leader_hits"),
+        F.slice(F.get(live, F.lit(0))["hits"], 1, 2).alias("leader_hits"),
         "trend", nxt.alias("next_period_mean_p"), warning.alias("next_period_warning"),
     )
 

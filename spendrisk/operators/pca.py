@@ -65,14 +65,6 @@ def components_to_keep(ratios: np.ndarray, n_components: float | int) -> int:
     return int(above[0]) + 1 if len(above) else len(ratios)
 
 
-def parse_n_components(value: str | float | int) -> float | int:
-    """'5' → 5 components; '0.95' → a variance fraction."""
-    if isinstance(value, (int, float)):
-        return value
-    text = str(value).strip()
-    return int(text) if text.isdigit() else float(text)
-
-
 def fit_pca(df: DataFrame, features: Sequence[str], n_components: float | int = 0.95,
             medians: MedianFit | None = None) -> PcaFit:
     """Fit on ``df``; ``medians`` may be a fit already made over the same rows and features."""
@@ -87,7 +79,9 @@ def fit_pca(df: DataFrame, features: Sequence[str], n_components: float | int =
     for i in range(len(kept)):
         for j in range(i + 1, len(kept)):
             aggs.append(F.covar_pop(medians.filled(kept[i]), medians.filled(kept[j])).alias(f"c{i}_{j}"))
-    row = df.agg(*aggs).first()
+    row = df.agg(F.count(F.lit(1)).alias("rows"), *aggs).first()
+    if row["rows"] < 2:
+        raise ValueError("at least two rows are needed for a decomposition")
     means = {f: float(row[f"m{i}"]) for i, f in enumerate(kept)}
     stds = {f: float(row[f"s{i}"] or 0.0) for i, f in enumerate(kept)}
     scaling = ScaleFit(kept, means, stds)
@@ -110,8 +104,8 @@ def fit_pca(df: DataFrame, features: Sequence[str], n_components: float | int =
     total = values.sum()
     ratios = values / total if total > 0 else np.zeros_like(values)
     n_keep = components_to_keep(ratios, n_components)
-    if n_keep < 2:
-        raise ValueError(f"the decomposition keeps {n_keep} component(s); at least two are needed")
+    if n_keep < 1:
+        raise ValueError("at least one component must be kept")
     return PcaFit(kept, medians.dropped, medians, scaling, values, vectors[:, :n_keep], n_keep)
 
 
@@ -192,46 +186,20 @@ def factor_table(spark: SparkSession, factor: Factor) -> DataFrame:
     )
 
 
-# Plain-language reasons and effects for risk drivers, keyed by feature name.
-# A name matches its key exactly (lower case), else the first key it contains.
-DRIVER_GLOSSARY = [
-    ("forecast_spend", "Size of the current forecast", "Large forecasts leave more room for a miss against actual spend."),
-    ("previous_forecast_spend", "Forecast of the previous revision", "A big gap to the last forecast points to unsettled plans."),
-    ("committed_spend", "Spend already committed", "Forecasts far from committed spend are weakly anchored."),
-    ("forecast_change", "Size of the latest revision", "Large revisions signal plans that have not settled."),
-    ("forecast_change_pct", "Relative size of the latest revision", "Big relative swings show weak planning control."),
-    ("forecast_to_committed_ratio", "Forecast against commitment", "Forecasts well above commitments are less certain."),
-    ("supplier", "Supplier reliability", "Less reliable suppliers make spend timing harder to predict."),
-    ("supplier_id", "Individual supplier", "Some suppliers repeatedly deliver off plan."),
-    ("supplier_profile", "Supplier behaviour profile", "Some supplier profiles spend less predictably than others."),
-    ("strategic_flag_num", "Strategic supplier marker", "Strategic and transactional suppliers differ in delivery volatility."),
-    ("new_supplier_flag_num", "New supplier marker", "New suppliers have little history to forecast from."),
-    ("payment_terms", "Payment terms", "Payment structure shifts when spend lands."),
-    ("payment_terms_days", "Payment terms in days", "Longer terms move cash timing away from the forecast."),
-    ("forecast_stability_score", "Stability of the forecast", "Unstable forecasts are more likely to miss."),
-    ("revision_number", "How often the forecast was revised", "Many revisions reveal planning uncertainty."),
-    ("days_before_period", "Lead time of the forecast", "Forecasts made long before the period face more change."),
-    ("forecast_version_month", "Month the forecast was made", "Planning calendars make some months less accurate."),
-    ("forecast_version_quarter", "Quarter the forecast was made", "Budget cycles affect forecast accuracy."),
-    ("forecast_period_month", "Month being forecast", "Seasonal periods are harder to forecast."),
-    ("commitment_ratio", "Share of the forecast committed", "Low commitment means little order visibility."),
-    ("po_count", "Purchase orders behind the line", "More orders mean more coordination risk."),
-    ("programme", "Programme scale and complexity", "Large or changing programmes see more forecast movement."),
-    ("programme_id", "Individual programme", "Programmes differ in planning maturity."),
-    ("programme_change_count", "Programme change count", "Frequent scope changes unsettle forecasts."),
-    ("programme_scope_churn_index", "Programme scope churn", "Churning scope ripples into every dependent forecast."),
-    ("programme_change_impact_index", "Impact of programme change", "High-impact changes spread through the supply chain."),
-    ("commodity", "What is being bought", "Scarce or complex commodities are harder to forecast."),
-    ("contract", "Contract structure", "Flexible contracts allow spend to move."),
-    ("contract_type", "Contract type", "Contract types differ in how change is controlled."),
-    ("region", "Supply region", "Some regions have more volatile supply chains."),
-    ("otif_pct", "On time, in full delivery", "Poor delivery performance pushes spend off plan."),
-    ("avg_lead_time_days", "Supplier lead time", "Long lead times widen the window for disruption."),
-    ("quality_incidents_ytd", "Quality incidents this year", "Quality problems delay and re-plan spend."),
-    ("forecast_change_direction", "Direction of the latest revision", "Revisions that keep moving one way show bias."),
-    ("confidence_band", "Stated forecast confidence", "Low-confidence forecasts fail more often."),
-]
-DEFAULT_EFFECT = "This driver moves forecast volatility and failure risk."
+# How each numeric feature is computed, and what a high value says about the forecast.
+FEATURE_NOTES = {
+    "revision_number": ("counts the versions of one forecast up to this one", "it has been rewritten many times"),
+    "days_before_period": ("counts the days from the version date to the end of the period", "it was made early"),
+    "forecast_spend": ("is the amount that this version forecasts", "much money rides on it"),
+    "previous_forecast_spend": ("is the amount of the version before", "it started from a large amount"),
+    "forecast_change": ("is this version's amount less that of the version before", "it has just been raised"),
+    "forecast_change_pct": ("is the last change as a share of the amount before it", "its last step was large for its size"),
+    "forecast_stability_score": ("compares the last change with the amount forecast", "the score has moved far from its usual level"),
+    "committed_spend": ("is the amount already ordered when the version was made", "large orders stand behind it"),
+    "commitment_ratio": ("divides the ordered amount by the forecast", "most of it is already on order"),
+    "forecast_to_committed_ratio": ("divides the forecast by the ordered amount", "little of it is on order yet"),
+    "po_count": ("counts the purchase orders behind the line", "it is the sum of many orders"),
+}
 
 
 def driver_ranking(loadings: DataFrame, component_number: int, top_n: int = 10) -> DataFrame:
@@ -243,20 +211,13 @@ def driver_ranking(loadings: DataFrame, component_number: int, top_n: int = 10)
         F.col("rank") <= top_n)
     a = F.abs("loading")
     tier = F.when(a >= 0.6 * F.col("m"), "High").when(a >= 0.3 * F.col("m"), "Medium").otherwise("Low")
-    reason, effect = _glossary_columns(F.col("feature"))
-    return ranked.select("rank", "feature", "loading", a.alias("abs_loading"), tier.alias("tier"),
-                         reason.alias("reason"), effect.alias("effect"))
-
-
-def _glossary_columns(feature: Column) -> tuple[Column, Column]:
-    """Glossary lookup as a CASE expression: exact match first, then containment."""
-    lower = F.lower(feature)
-    reason, effect = None, None
-    for exact in (True, False):
-        for key, r, e in DRIVER_GLOSSARY:
-            cond = lower == F.lit(key) if exact else lower.contains(key)
-            reason = F.when(cond, F.lit(r)) if reason is None else reason.when(cond, F.lit(r))
-            effect = F.when(cond, F.lit(e)) if effect is None else effect.when(cond, F.lit(e))
-    reason = reason.otherwise(F.concat(feature, F.lit(" characteristics")))
-    effect = effect.otherwise(F.lit(DEFAULT_EFFECT))
-    return reason, effect
+    feature = F.col("feature")
+    reason, effect = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for name, (computed, high) in FEATURE_NOTES.items():
+        reason = F.when(feature == name, f"{name} {computed}.").otherwise(reason)
+        effect = F.when(feature == name, f"A high value means that {high}.").otherwise(effect)
+    return ranked.select(
+        "rank", "feature", "loading", a.alias("abs_loading"), tier.alias("tier"),
+        F.coalesce(reason, F.concat(feature, F.lit(" is taken from the revision as it stands."))).alias("reason"),
+        F.coalesce(effect, F.concat(F.lit("Forecasts differ in "), feature, F.lit("."))).alias("effect"),
+    )

@@ -1,17 +1,21 @@
 """Improvement actions from raw text-model replies, with fixed fallbacks.
 
-Replies are parsed with Spark's VARIANT JSON functions: fences are stripped,
-a bare object counts as a one-item list, the first three list items are kept
-and non-objects among them skipped. A reply that yields no object gets three
-stock actions built from its first two driver names. One pass over the
-replies, no join: model rows and fallback rows are two branches of the same
-projection.
+Replies are parsed batch by batch with Python's JSON parser, which keeps numbers as
+they are written (Spark's functions turn 12.50 into 12.5). Fences are stripped, a
+bare object counts as a one-item list, the first three list items are kept and
+non-objects among them skipped. A reply that yields no object gets three stock
+actions built from its first two driver names. There is no join: model rows and
+fallback rows are two branches of the same projection.
 """
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Unicode-aware edge white space, as a plain text strip would remove.
 EDGE = r"(?U)^\s+|\s+$"
@@ -22,12 +26,12 @@ MISSING_DRIVER = "key cost drivers"
 # The three stock actions for an unusable reply: (improvement prefix, effort,
 # expected improvement, implementation steps). The first two name a driver.
 FALLBACK_ACTIONS = [
-    ("Stabilize planning around ", "Medium", "Fewer missed forecasts on the main driver",
-     "Review the driver's forecasts every week and approve changes in one governance forum."),
-    ("Tighten control for ", "Low", "Steadier month-to-month outcomes",
-     "Name one owner for the driver and track a red, amber or green status weekly."),
-    ("Introduce early-warning escalation", "Low", "Quicker response to high-risk periods",
-     "Escalate automatically when predicted risk crosses the agreed threshold."),
+    ("Stabilize planning around ", "Medium", "Forecasts that depend on it change less between versions",
+     "List the open forecasts it touches, agree one amount for each with the budget holder, and log later changes."),
+    ("Tighten control for ", "Low", "Deviations are seen before the period closes",
+     "Compare its latest figures with the forecast at each month end, and correct the forecast at once."),
+    ("Introduce early-warning escalation", "Low", "More time to act on forecasts likely to miss",
+     "Send the forecasts with the highest predicted risk to their owners when a new version lands."),
 ]
 
 
@@ -42,27 +46,42 @@ def cleaned_reply(text: Column) -> Column:
     return F.when(t.startswith("```"), unfenced).otherwise(t)
 
 
-def reply_objects(text: Column) -> Column:
-    """Array of the JSON objects among the first three items (null when unusable)."""
-    t = cleaned_reply(text)
-    v = F.try_parse_json(t)
-    kind = F.schema_of_variant(v)
-    closed_list = t.startswith("[") & t.endswith("]")
-    closed_object = t.startswith("{") & t.endswith("}")
-    items = (
-        F.when(kind.startswith("ARRAY") & closed_list, F.slice(F.try_variant_get(v, "$", "array<variant>"), 1, 3))
-        .when(kind.startswith("OBJECT") & closed_object, F.array(v))
-    )
-    return F.filter(items, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+class _NumberText(str):
+    """A number as it is written in the reply."""
+
+
+def _refuse(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _text(value: object) -> str:
+    if value is None or isinstance(value, str):
+        return str(value or "")
+    return json.dumps(value, ensure_ascii=False)
+
+
+def parse_reply(text: str | None) -> list[dict[str, str]]:
+    """The fields of each JSON object among the first three items; empty when unusable."""
+    try:
+        value = json.loads(text or "", parse_int=_NumberText, parse_float=_NumberText, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return []
+    items = value[:3] if isinstance(value, list) else [value]
+    return [{f: _text(item.get(f)) for f in FIELDS} for item in items if isinstance(item, dict)]
+
+
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in FIELDS])))
+def reply_objects(text: pd.Series) -> pd.Series:
+    return text.map(parse_reply, na_action=None)
 
 
 def _field(obj: Column, name: str) -> Column:
-    return F.coalesce(_trim(F.try_variant_get(obj, f"$.{name}", "string")), F.lit(""))
+    return _trim(obj[name])
 
 
 def recommendations(replies: DataFrame) -> DataFrame:
     """Up to three actions per reply (source 'model'), else three fallbacks."""
-    staged = replies.select("reply_id", "top_drivers", reply_objects(F.col("reply_text")).alias("objs"))
+    staged = replies.select("reply_id", "top_drivers", reply_objects(cleaned_reply(F.col("reply_text"))).alias("objs"))
     model = staged.filter(F.size("objs") > 0).select("reply_id", F.posexplode("objs").alias("pos", "obj"))
     effort = _field(F.col("obj"), "effort")
     model_rows = model.select(

@@ -23,11 +23,15 @@ _MEMO: dict = {}
 
 
 def _memo_key(spark: SparkSession, tables_dir: str, *parts) -> tuple:
+    """Changes whenever files of the input are added, removed or rewritten, on any file system."""
     stamps = []
     for name in ("forecast_revisions", "supplier_attributes"):
-        path = table_path(tables_dir, name)
-        stamps.append(os.path.getmtime(path) if os.path.exists(path) else None)
-    return (spark.sparkContext.applicationId, os.path.abspath(tables_dir), tuple(stamps), *parts)
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        if files.exists(path):
+            whole = files.getContentSummary(path)
+            stamps.append((files.getFileStatus(path).getModificationTime(), whole.getFileCount(), whole.getLength()))
+    return (spark.sparkContext.applicationId, tables_dir, tuple(stamps), *parts)
 
 
 def _remember(key: tuple, build):
@@ -193,7 +197,6 @@ def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pca_fit(spark: SparkSession, tables_dir: str, n_components: float | int | str = 0.95, mode: str = "full",
             target: str = features.TARGET) -> pca.PcaFit:
     """PCA of the prepared features; ``n_components`` is a count ('5', 5) or a variance fraction ('0.95')."""
-    n_components = pca.parse_n_components(n_components)
 
     def build():
         prepared, feats = _pca_features(spark, tables_dir, mode, target)
@@ -254,8 +257,9 @@ def linear_model(spark: SparkSession, tables_dir: str, target: str = features.TA
     return _remember(_memo_key(spark, tables_dir, "linear", target, factor_name, fraction), build)
 
 
-def linear_fit(spark: SparkSession, tables_dir: str, target: str = features.TARGET) -> DataFrame:
-    _rows, fit = linear_model(spark, tables_dir, target)
+def linear_fit(spark: SparkSession, tables_dir: str, target: str = features.TARGET, factor: str | None = None,
+               fraction: float = 0.8) -> DataFrame:
+    _rows, fit = linear_model(spark, tables_dir, target, factor, fraction)
     return fit.table(spark)
 
 
@@ -315,9 +319,10 @@ def logistic_fit(spark: SparkSession, tables_dir: str, mode: str = "full", model
     return model.coefficients(spark)
 
 
-def logistic_scored_rows(spark: SparkSession, tables_dir: str, mode: str = "full", threshold: float = 0.5):
-    model = logistic_model(spark, tables_dir, mode)
-    test = logistic_rows(spark, tables_dir).filter(F.col("split") == "test").drop("split")
+def logistic_scored_rows(spark: SparkSession, tables_dir: str, mode: str = "full", threshold: float = 0.5,
+                         fraction: float = 0.8) -> DataFrame:
+    model = logistic_model(spark, tables_dir, mode, fraction)
+    test = logistic_rows(spark, tables_dir, fraction).filter(F.col("split") == "test").drop("split")
     scored = model.probabilities(test)
     return scored.withColumn(
         "predicted_failure_flag", (F.col("predicted_failure_probability") >= threshold).cast("int"))

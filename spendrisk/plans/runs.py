@@ -86,7 +86,7 @@ def logistic_failure_model_run(spark: SparkSession, tables_dir: str, mode: str =
     out = output_path or output_dir(spark, "logistic_run")
     model = model_jobs.logistic_model(spark, tables_dir, mode, fraction)
     rows = model_jobs.logistic_rows(spark, tables_dir, fraction)
-    scored = model_jobs.logistic_scored_rows(spark, tables_dir, mode, threshold)
+    scored = model_jobs.logistic_scored_rows(spark, tables_dir, mode, threshold, fraction)
     scored.write.option("header", True).csv(os.path.join(out, "scored_test_rows"))
     valid = evaluation.valid_scores(scored, "predicted_failure_probability", features.TARGET)
     evaluation.classification_report(valid, threshold).write.parquet(

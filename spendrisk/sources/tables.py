@@ -15,6 +15,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder to stream a table from, and a file name pattern if the table is one file in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.getFileStatus(path).isDirectory():
+        return table_path(tables_dir, name), None
+    return tables_dir, f"{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read one Parquet table with a declared schema when one is given."""
     reader = spark.read

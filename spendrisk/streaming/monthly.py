@@ -10,6 +10,7 @@ deleted, and a replayed batch only repeats identical rows.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from spendrisk.functions.columns import nan_to_null, period_start
 from spendrisk.session import output_dir
 from spendrisk.sources import schemas
+from spendrisk.sources.tables import stream_source
 
 
 def monthly_state(stream: DataFrame) -> DataFrame:
@@ -31,17 +33,23 @@ def write_result(result_path: str):
         batch.select(
             "month", (F.col("sum_p") / F.col("rows")).alias("mean_p"),
             (F.col("sum_p") / F.col("rows") * 100).alias("risk_pct"), F.col("rows").cast("long").alias("rows"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.lit(batch_id).cast("long").alias("batch_id"), F.lit(uuid.uuid4().hex).alias("attempt"),
         ).write.mode("append").partitionBy("batch_id").parquet(result_path)
 
     return handle
 
 
 def read_result(spark: SparkSession, result_path: str) -> DataFrame:
-    """The monthly result of the newest batch."""
+    """The monthly result of the newest batch.
+
+    A batch that was run again has written more than one attempt; sums of another
+    order may differ in their last digit, so one attempt is read.
+    """
     results = spark.read.parquet(result_path)
-    newest = results.agg(F.max("batch_id")).first()[0]
-    return results.filter(F.col("batch_id") == newest).drop("batch_id").distinct()
+    newest = results.agg(F.max(F.struct(F.col("batch_id").cast("long").alias("batch_id"), "attempt")).alias("last")).first()["last"]
+    if newest is None:
+        return results.drop("batch_id", "attempt")
+    return results.filter((F.col("batch_id") == newest["batch_id"]) & (F.col("attempt") == newest["attempt"])).drop("batch_id", "attempt")
 
 
 def start_monthly_stream(spark: SparkSession, source_path: str, result_path: str, checkpoint_path: str,
@@ -63,8 +71,7 @@ def start_monthly_stream(spark: SparkSession, source_path: str, result_path: str
 def stream_monthly_risk(spark: SparkSession, tables_dir: str, base_path: str | None = None) -> DataFrame:
     base = base_path or output_dir(spark, "monthly_risk_stream")
     result = os.path.join(base, "monthly_risk")
-    query = start_monthly_stream(spark, tables_dir, result,
-                                 os.path.join(base, "_checkpoint"),
-                                 file_glob="scored_forecasts.parquet")
+    source, file_glob = stream_source(spark, tables_dir, "scored_forecasts")
+    query = start_monthly_stream(spark, source, result, os.path.join(base, "_checkpoint"), file_glob=file_glob)
     query.awaitTermination()
     return read_result(spark, result)

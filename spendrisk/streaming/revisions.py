@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from spendrisk.session import output_dir
 from spendrisk.sources import schemas
 from spendrisk.sources.forecasts import CLEAN_COLUMNS, latest_landings, parse_revisions, quarantine_rows
+from spendrisk.sources.tables import stream_source
 
 
 def merge_batch(base_path: str):
@@ -89,8 +90,7 @@ def _landing_schema(spark: SparkSession) -> T.StructType:
 def stream_forecast_revisions(spark: SparkSession, tables_dir: str, base_path: str | None = None) -> DataFrame:
     """Stream the landed extracts through to the clean revisions table."""
     base = base_path or output_dir(spark, "revision_stream")
-    query = start_revision_stream(spark, tables_dir, base,
-                                  os.path.join(base, "_checkpoint"),
-                                  file_glob="forecast_revisions.parquet")
+    source, file_glob = stream_source(spark, tables_dir, "forecast_revisions")
+    query = start_revision_stream(spark, source, base, os.path.join(base, "_checkpoint"), file_glob=file_glob)
     query.awaitTermination()
     return compact(spark, base)
