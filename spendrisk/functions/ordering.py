@@ -39,7 +39,7 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return F.broadcast(staged) if staged.count() <= max_rows else staged
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null matches null (null is a group of its own)."""
     renamed = right
     for k in keys:
@@ -48,7 +48,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     for k in keys:
         c = left[k].eqNullSafe(renamed[f"__r_{k}"])
         cond = c if cond is None else cond & c
-    joined = left.join(renamed, cond, "inner")
+    joined = left.join(renamed, cond, how)
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendrisk.functions.ordering import _null_safe_join
@@ -42,17 +42,35 @@ def alert_summary(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return wide.withColumn("red_alerts", red)
 
 
+def _by_mean_risk(has: Column, high: str, middle: str, low: str) -> Column:
+    """A state by mean risk; 'no_data' without usable rows."""
+    m = F.col("mean_p")
+    return F.when(~has, F.lit("no_data")).when(m >= 0.55, high).when(m >= 0.35, middle).otherwise(low)
+
+
+def _lead_theme() -> Column:
+    return (F.when(F.col("supplier_delay_risk_status") != "Green", F.lit("supplier_delay"))
+            .when(F.col("cost_volatility_status") != "Green", F.lit("cost_volatility")).otherwise(F.lit("none")))
+
+
+def _delivery_gap() -> Column:
+    f, a = F.col("forecast_total"), F.col("actual_total")
+    return F.coalesce((f > 0) & ((f - a) / f > 0.15), F.lit(False))
+
+
+def _control_state(has: Column) -> Column:
+    return (F.when(~has, F.lit("no_data")).when(F.col("mean_stability") < 0.45, "strained")
+            .when(F.col("high_risk_share") >= 0.35, "mixed").otherwise("steady"))
+
+
 def commercial_assessment(rows: DataFrame, dim_risk: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Exposure state, lead alert theme, best contract type and hotspots (one row)."""
     kpis = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("p").alias("mean_p"))
     alert = alert_summary(rows)
     extremes = {r["item"]: r["value"] for r in analytics.commercial_extremes(dim_risk, watchlist).collect()}
     out = _single_row_join(kpis, alert)
-    state = (F.when(F.col("n") == 0, F.lit("no_data")).when(F.col("mean_p") >= 0.55, "elevated")
-             .when(F.col("mean_p") >= 0.35, "uneven").otherwise("contained"))
-    theme = (F.when(F.col("supplier_delay_risk_status") != "Green", F.lit("supplier_delay"))
-             .when(F.col("cost_volatility_status") != "Green", F.lit("cost_volatility")).otherwise(F.lit("none")))
     has = F.col("n") > 0
+    state, theme = _by_mean_risk(has, "elevated", "uneven", "contained"), _lead_theme()
 
     def item(name: str) -> Column:
         return F.when(has, F.lit(extremes.get(name)).cast("string"))
@@ -71,20 +89,10 @@ def cfo_assessment(view: DataFrame) -> DataFrame:
     exposure = analytics.at_risk_spend(view).select("at_risk_spend", "at_risk_share", "top_programmes")
     out = _single_row_join(kpis, exposure)
     has = F.col("rows") > 0
-    m = F.col("mean_p")
-    state = F.when(~has, F.lit("no_data")).when(m >= 0.55, "pressured").when(m >= 0.35, "narrowing").otherwise(
-        "intact")
-    f, a = F.col("forecast_total"), F.col("actual_total")
-    gap = F.coalesce((f > 0) & ((f - a) / f > 0.15), F.lit(False))
-
-    def keep(c):
-        return F.when(has, c)
-
-    return out.select(
-        state.alias("state"), keep(m).alias("mean_p"), keep(F.col("at_risk_spend")).alias("at_risk_spend"),
-        keep(F.col("at_risk_share")).alias("at_risk_share"), keep(F.col("top_programmes")).alias("top_programmes"),
-        keep(f).alias("forecast_total"), keep(a).alias("actual_total"), keep(gap).alias("delivery_gap"),
-    )
+    state = _by_mean_risk(has, "pressured", "narrowing", "intact")
+    kept = ["mean_p", "at_risk_spend", "at_risk_share", "top_programmes", "forecast_total", "actual_total"]
+    return out.select(state.alias("state"), *[F.when(has, F.col(c)).alias(c) for c in kept],
+                      F.when(has, _delivery_gap()).alias("delivery_gap"))
 
 
 def controls_assessment(rows: DataFrame, first_driver: str | None = None) -> DataFrame:
@@ -93,16 +101,67 @@ def controls_assessment(rows: DataFrame, first_driver: str | None = None) -> Dat
     trend = trends.trend_direction(rows).select(F.col("direction").alias("trend"))
     out = _single_row_join(_single_row_join(kpis, trend), alert_summary(rows).select("red_alerts"))
     has = F.col("rows") > 0
-    state = (F.when(~has, F.lit("no_data")).when(F.col("mean_stability") < 0.45, "strained")
-             .when(F.col("high_risk_share") >= 0.35, "mixed").otherwise("steady"))
     return out.select(
-        state.alias("state"), F.when(has, F.col("mean_stability")).alias("mean_stability"),
+        _control_state(has).alias("state"), F.when(has, F.col("mean_stability")).alias("mean_stability"),
         F.when(has, F.col("high_risk_share")).alias("high_risk_share"), F.when(has, F.col("trend")).alias("trend"),
         F.when(has, F.coalesce(F.col("red_alerts"), F.array().cast("array<string>"))).alias("red_alerts"),
         F.when(has, F.lit(first_driver).cast("string")).alias("first_driver"),
     )
 
 
+def scope_extremes(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per scope: best contract type, riskiest profile, commodity and supplier by mean risk."""
+    named = {"contract_type": F.lit("Unknown"), "supplier_profile": F.lit("Unknown"), "commodity": F.lit("Unknown"),
+             "supplier_id": F.lit(None).cast("string")}
+    pairs = F.array(*[F.struct(F.lit(c).alias("dimension"), F.coalesce(F.col(c), missing).alias("category"))
+                      for c, missing in named.items()])
+    means = rows.select(*by, "p", F.inline(pairs)).groupBy(*by, "dimension", "category").agg(F.avg("p").alias("mean_p"))
+    riskiest_first = Window.partitionBy(*by, "dimension").orderBy(F.col("mean_p").desc(), F.col("category").asc_nulls_last())
+    ranked = means.withColumn("rank", F.row_number().over(riskiest_first))
+    # The best contract type is chosen from those that the risk ranking lists.
+    listed = (F.col("dimension") == "contract_type") & (F.col("rank") <= analytics.DEFAULT_DIMENSION_TOP)
+
+    def riskiest(dimension: str) -> Column:
+        return F.max(F.when((F.col("dimension") == dimension) & (F.col("rank") == 1), F.col("category")))
+
+    return ranked.groupBy(*by).agg(
+        F.min(F.when(listed, F.struct("mean_p", "category")))["category"].alias("best_contract"),
+        riskiest("supplier_profile").alias("riskiest_profile"), riskiest("commodity").alias("riskiest_commodity"),
+        riskiest("supplier_id").alias("riskiest_supplier"),
+    )
+
+
+def scope_assessments(view: DataFrame, by: Sequence[str] = ("programme_id",)) -> DataFrame:
+    """The commercial, finance and project-controls assessments of every scope.
+
+    Each scope is judged by its own rows alone; one without a usable score has the
+    state 'no_data' and nulls.
+    """
+    by = list(by)
+    rows = analytics.usable(view)
+    weighted = F.sum(F.col("forecast_spend") * F.col("p")).alias("at_risk_spend")
+    out = view.groupBy(*by).agg(weighted, F.sum("forecast_spend").alias("all_spend"))
+    for part in (analytics.portfolio_kpis(rows, by), alert_summary(rows, by), trends.scope_trends(rows, by),
+                 scope_extremes(rows, by)):
+        out = _null_safe_join(out, part, by, "left")
+    has = F.col("rows").isNotNull()
+    share = F.when(F.col("all_spend") > 0, F.col("at_risk_spend") / F.col("all_spend"))
+
+    def kept(*columns: str) -> list[Column]:
+        return [F.when(has, F.col(c)).alias(c) for c in columns]
+
+    return out.withColumn("at_risk_share", share).select(
+        *by, _by_mean_risk(has, "elevated", "uneven", "contained").alias("commercial_state"),
+        F.when(has, _lead_theme()).alias("lead_theme"),
+        *kept("best_contract", "riskiest_profile", "riskiest_commodity", "riskiest_supplier"),
+        _by_mean_risk(has, "pressured", "narrowing", "intact").alias("cfo_state"),
+        *kept("mean_p", "at_risk_spend", "at_risk_share", "forecast_total", "actual_total"),
+        F.when(has, _delivery_gap()).alias("delivery_gap"), _control_state(has).alias("control_state"),
+        *kept("mean_stability", "high_risk_share", "trend"),
+        F.when(has, F.coalesce("red_alerts", F.array().cast("array<string>"))).alias("red_alerts"),
+    )
+
+
 # Budget pressure tests, in order: (name, condition on the KPI columns).
 def _pressure_tests() -> list[tuple[str, Column]]:
     f, a, c = F.col("forecast_total"), F.col("actual_total"), F.col("committed_total")

@@ -84,6 +84,17 @@ def trend_direction(rows: DataFrame, min_months: int = 2) -> DataFrame:
     )
 
 
+def scope_trends(rows: DataFrame, by: Sequence[str], min_months: int = 2) -> DataFrame:
+    """``by..., trend``: the rule of ``trend_direction`` for every scope in one scan.
+    Each scope takes its own first source column with enough months."""
+    months = F.array(*[F.struct(F.lit(i).alias("source"), _month(c).alias("month"))
+                       for i, c in enumerate(SOURCES) if c in rows.columns])
+    dated = rows.select(*by, "p", F.inline(months)).filter(F.col("month").isNotNull())
+    monthly = dated.groupBy(*by, "source", "month").agg(F.avg("p").alias("mean_p"))
+    found = trend_from_months(monthly, [*by, "source"], min_months).filter(F.col("months") >= min_months)
+    return found.groupBy(*by).agg(F.min_by("direction", "source").alias("trend"))
+
+
 def programme_trends(rows: DataFrame, min_months: int = 2) -> DataFrame:
     """The trend rule per programme over its monthly means of the period."""
     named = rows.filter(F.col("programme_id").isNotNull())

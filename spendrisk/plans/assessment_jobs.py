@@ -28,6 +28,11 @@ def director_assessment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assessments.director_assessment(scored_jobs.scored_rows(spark, tables_dir), ["programme_id"])
 
 
+def programme_assessments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The commercial, finance and controls view of every programme in one job."""
+    return assessments.scope_assessments(scored_jobs.scored(spark, tables_dir), ["programme_id"])
+
+
 def recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recs.recommendations(read_model_replies(spark, tables_dir))
 

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendrisk.operators import features, linear, logistic, pca, preprocess, split
+from spendrisk.operators import bridge, features, linear, logistic, pca, preprocess, split
 from spendrisk.session import checkpoint_dir, output_dir
 from spendrisk.sources.forecasts import ingest_revisions
 from spendrisk.sources.suppliers import ingest_suppliers
@@ -99,6 +99,11 @@ def revision_accuracy(spark: SparkSession, tables_dir: str, threshold: float = 0
     return accuracy(clean_revisions(spark, tables_dir), threshold)
 
 
+def forecast_change_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What moved each programme's forecast for a period, month by month."""
+    return bridge.forecast_change_bridge(ingest_revisions(read_forecast_revisions(spark, tables_dir)).clean)
+
+
 def approx_programme_suppliers(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Rows and approximate distinct suppliers per programme (HyperLogLog++)."""
     clean = ingest_revisions(read_forecast_revisions(spark, tables_dir)).clean
