@@ -11,7 +11,8 @@ No link is lost, and no two documents are compared without need:
    groups of near copies with one comparison for each document.
 5. What is not joined yet meets in tiles, by shingle and band of sizes. Sizes, the
    place of the shingle and the bits of two hashed bitmaps bound the overlap from
-   above; only pairs that could be similar are compared in full.
+   above. Pairs that could be similar are held to longer bitmaps, as long sets fill
+   short ones, and what remains is compared in full.
 
 Defined cases: fewer than five words are one shingle; texts without words, or null,
 link with nothing; rows with the same id count as one document with all their links.
@@ -20,10 +21,11 @@ link with nothing; rows with the same id count as one document with all their li
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendrisk.llm.components import connected_components
@@ -35,48 +37,75 @@ from spendrisk.session import checkpoint_dir
 PERCENT = 75
 # 64-bit words of a signature.
 SIGNATURE_WORDS = 16
+# Bits of a set's own bitmap for each of its shingles.
+BITS_PER_SHINGLE = 4
+SET_FIELDS = "digest binary, signature array<long>, slack long, bitmap binary, shingles array<long>"
 
 
 def _sets(texts: Texts) -> dict:
-    """Sorted shingles, a digest that only equal sets share, and the bitmap of each text."""
+    """Of each text: sorted shingles, a digest that only equal sets share, and two hashed bitmaps.
+
+    ``signature`` has the same length for all, ``bitmap`` grows with the set. ``slack``
+    is how many shingles fell on a bit of the signature that was set already.
+    """
     hashes, bounds = shingle_sets(texts)
     n = len(bounds) - 1
     owner = np.repeat(np.arange(n), np.diff(bounds))
     bit = hashes % np.uint64(64 * SIGNATURE_WORDS)
     maps = np.zeros((n, SIGNATURE_WORDS), np.uint64)
     np.bitwise_or.at(maps, (owner, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
-    parts = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    parts = [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     lists = lambda values, ends: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64)))
     return {
-        "digest": pa.array([hashlib.blake2b(p, digest_size=16).digest() for p in parts], pa.binary()),
+        "digest": pa.array([hashlib.blake2b(p.tobytes(), digest_size=16).digest() for p in parts], pa.binary()),
         "signature": lists(maps.ravel(), np.arange(n + 1) * SIGNATURE_WORDS),
+        "slack": pa.array(np.diff(bounds) - np.bitwise_count(maps).sum(axis=1, dtype=np.int64)),
+        "bitmap": pa.array([_bitmap(p) for p in parts], pa.binary()),
         "shingles": lists(hashes, bounds),
     }
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` of nodes whose sets are similar, by exact intersection."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
-    both = side("a").join(small_side(pairs, 24), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b")
+def _bitmap(hashes: np.ndarray) -> bytes:
+    """About ``BITS_PER_SHINGLE`` bits for each shingle; their number is a power of two."""
+    bits = max(64, 1 << (BITS_PER_SHINGLE * len(hashes) - 1).bit_length())
+    flags = np.zeros(bits, bool)
+    flags[hashes & np.uint64(bits - 1)] = True
+    return np.packbits(flags).tobytes()
+
+
+def _bitmaps_allow(x: np.ndarray, y: np.ndarray, size_x: int, size_y: int) -> bool:
+    """Whether two sets can be similar by their bitmaps; a bit that one lacks is a shingle not shared."""
+    width = min(len(x), len(y))
+    x, y = (np.bitwise_or.reduce(m.reshape(-1, width), axis=0) for m in (x, y))
+    common = int(np.bitwise_count(x & y).sum())
+    spare = min(size_x - int(np.bitwise_count(x).sum()), size_y - int(np.bitwise_count(y).sum()))
+    return (100 + PERCENT) * (common + spare) >= PERCENT * (size_x + size_y)
+
+
+def _shingles_agree(x: np.ndarray, y: np.ndarray, size_x: int, size_y: int) -> bool:
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= PERCENT * (size_x + size_y - common)
+
+
+def _compare(pairs: DataFrame, sets: DataFrame, column: str, test: Callable[..., bool]) -> DataFrame:
+    """The pairs ``a, b`` of nodes that pass ``test`` on ``column``. Only nodes in pairs are shuffled."""
+    side = lambda name: sets.select(F.col("node").alias(name), F.col(column).alias(f"set_{name}"), F.col("size").alias(f"size_{name}"))
+    second = side("b").join(small_side(pairs.select("b").distinct(), 16), "b", "left_semi")
+    both = side("a").join(small_side(pairs, 24), "a").join(second, "b").select("a", "b", "set_a", "set_b", "size_a", "size_b")
+    values = (lambda v: np.frombuffer(v.as_buffer(), np.uint8)) if column == "bitmap" else (lambda v: v.values.to_numpy())
 
     def compare(batches):
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                x, y = x.values.to_numpy(), y.values.to_numpy()
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * common >= PERCENT * (len(x) + len(y) - common))
+            columns = [batch.column(c) for c in ("set_a", "set_b", "size_a", "size_b")]
+            keep = [test(values(x), values(y), m.as_py(), n.as_py()) for x, y, m, n in zip(*columns, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return both.mapInArrow(compare, "a long, b long")
 
 
-def _bits_missing(x: str, y: str) -> Column:
-    """How many bits of one signature the other lacks: as many shingles at least are not shared."""
-    return sum(
-        (F.bit_count(F.col(f"{x}.signature")[i].bitwiseAND(F.bitwise_not(F.col(f"{y}.signature")[i]))) for i in range(SIGNATURE_WORDS)),
-        F.lit(0),
-    )
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of nodes whose sets are similar: bitmaps first, then exact intersection."""
+    return _compare(_compare(pairs, sets, "bitmap", _bitmaps_allow).checkpoint(), sets, "shingles", _shingles_agree)
 
 
 def _tile_pairs(postings: DataFrame) -> DataFrame:
@@ -86,14 +115,14 @@ def _tile_pairs(postings: DataFrame) -> DataFrame:
     reach = postings.select("*", F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("tile")).alias("y")
     needed = PERCENT * (F.col("x.size") + F.col("y.size"))
     enough = lambda overlap: (100 + PERCENT) * overlap >= needed
+    common_bits = sum((F.bit_count(F.col("x.signature")[i].bitwiseAND(F.col("y.signature")[i])) for i in range(SIGNATURE_WORDS)), F.lit(0))
     may_be = (
         (F.col("x.shingle") == F.col("y.shingle"))
         & (F.col("x.band") == F.col("y.tile"))
         & (F.col("x.component") != F.col("y.component"))
         & ((F.col("x.band") < F.col("y.band")) | (F.col("x.node") < F.col("y.node")))
         & enough(F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")))
-        & enough(F.col("x.size") - _bits_missing("x", "y"))
-        & enough(F.col("y.size") - _bits_missing("y", "x"))
+        & enough(common_bits + F.least("x.slack", "y.slack"))
     )
     return own.join(reach, may_be).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
@@ -105,13 +134,13 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     counts = find_shared(numbered, shingle_sets).checkpoint()
     candidates = counts.where(100 * F.col("n_shared") >= PERCENT * F.col("n_parts")).select("row")
     found = map_texts(
-        numbered.join(small_side(candidates, 16), "row"), _sets, "digest binary, signature array<long>, shingles array<long>", keep=["row", "doc_id"]
-    ).select("doc.*", "digest", "signature", "shingles").checkpoint()
+        numbered.join(small_side(candidates, 16), "row"), _sets, SET_FIELDS, keep=["row", "doc_id"]
+    ).select("doc.*", "digest", "signature", "slack", "bitmap", "shingles").checkpoint()
 
     nodes = found.groupBy("digest").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("digest", F.col("first.doc_id").alias("node"), "first.row").checkpoint()
     copies = found.select("doc_id", "digest").join(nodes, "digest").where("doc_id != node").select("doc_id", "node")
     sets = found.join(small_side(nodes.select("row", "node"), 24), "row").select(
-        "node", "signature", "shingles", F.size("shingles").alias("size")
+        "node", "signature", "slack", "bitmap", "shingles", F.size("shingles").alias("size")
     )
 
     first = F.col("size") - F.ceil(F.col("size") * PERCENT / 100) + 1
@@ -125,7 +154,7 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     joined = connected_components(links).checkpoint()
     placed = postings.join(small_side(joined, 24), "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    signatures = small_side(sets.select("node", "signature"), 8 * SIGNATURE_WORDS + 40)
+    signatures = small_side(sets.select("node", "signature", "slack"), 8 * SIGNATURE_WORDS + 48)
     open_postings = placed.join(mixed.select("shingle"), "shingle").join(signatures, "node")
     more = _similar(_tile_pairs(open_postings).checkpoint(), sets)
     joined = connected_components(links.union(more))
