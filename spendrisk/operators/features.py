@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendrisk.functions.columns import change_pct, period_start, safe_ratio
+from spendrisk.functions.columns import change_pct, parse_day, period_start, safe_ratio, strip_space
 from spendrisk.functions.ordering import BROADCAST_MAX_ROWS, small_side
 from spendrisk.sources.suppliers import JOINED_COLUMNS
 
@@ -160,6 +160,29 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, max_broadcast_rows
     return fact.join(small_side(dim.select(key, *extra), max_broadcast_rows), on=key, how="left")
 
 
+def calendar_and_ratio_features() -> list:
+    """Features that a row's own dates and amounts give, whatever their source."""
+    return [
+        F.month("forecast_version_date").alias("forecast_version_month"),
+        F.quarter("forecast_version_date").alias("forecast_version_quarter"),
+        F.month(period_start("forecast_period")).alias("forecast_period_month"),
+        change_pct("forecast_change", "previous_forecast_spend").alias("forecast_change_pct"),
+        safe_ratio("forecast_spend", "committed_spend").alias("forecast_to_committed_ratio"),
+    ]
+
+
+def upload_features(upload: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Uploaded forecast rows with calendar and ratio features and supplier attributes.
+
+    Derived columns of the upload, such as its revision numbers, are taken as given,
+    and every row stays.
+    """
+    dated = upload.withColumns({"supplier_id": strip_space("supplier_id"),
+                                "forecast_version_date": parse_day("forecast_version_date")})
+    featured = dated.select("*", *calendar_and_ratio_features())
+    return join_dimension(featured, suppliers.select("supplier_id", *JOINED_COLUMNS), "supplier_id")
+
+
 def prepare_features(clean: DataFrame, suppliers: DataFrame | None = None) -> DataFrame:
     """Clean revisions plus history, commitment, calendar and ratio features and
     supplier attributes. Steps whose inputs are missing are skipped (see
@@ -171,11 +194,7 @@ def prepare_features(clean: DataFrame, suppliers: DataFrame | None = None) -> Da
         *commitment_expressions(),
         (F.col("actual_spend") - F.col("forecast_spend")).alias("variance"),
         F.abs(F.col("actual_spend") - F.col("forecast_spend")).alias("absolute_error"),
-        F.month("forecast_version_date").alias("forecast_version_month"),
-        F.quarter("forecast_version_date").alias("forecast_version_quarter"),
-        F.month(period_start("forecast_period")).alias("forecast_period_month"),
-        change_pct("forecast_change", "previous_forecast_spend").alias("forecast_change_pct"),
-        safe_ratio("forecast_spend", "committed_spend").alias("forecast_to_committed_ratio"),
+        *calendar_and_ratio_features(),
     )
     if suppliers is not None and "supplier_id" in suppliers.columns:
         dim = suppliers.select("supplier_id", *[c for c in JOINED_COLUMNS if c in suppliers.columns])

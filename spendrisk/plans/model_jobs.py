@@ -307,14 +307,14 @@ def logistic_model(spark: SparkSession, tables_dir: str, mode: str = "full",
 
 
 def history_model(spark: SparkSession, tables_dir: str, mode: str = "full") -> logistic.LogisticModel:
-    """The logistic model fitted on all labelled history (used to score uploads)."""
+    """The logistic model and its preprocessing, fitted on all labelled history (used to score uploads)."""
     def build():
         prepared = prepared_revisions(spark, tables_dir)
         labelled = prepared.filter(F.col(features.TARGET).isin(0, 1))
         sets = features.feature_sets(mode)
         numeric = features.usable_features(prepared.columns, sets["numeric"])
         categorical = features.usable_features(prepared.columns, sets["categorical"])
-        return logistic.fit_logistic(labelled, prepared, numeric, categorical)
+        return logistic.fit_logistic(labelled, labelled, numeric, categorical)
     return _remember(_memo_key(spark, tables_dir, "history_model", mode), build)
 
 

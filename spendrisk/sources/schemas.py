@@ -80,6 +80,9 @@ SCORED_FORECASTS = T.StructType(
     ]
 )
 
+# The published layout of a forecast upload ends before the supplier attributes.
+FORECAST_UPLOAD = T.StructType(SCORED_FORECASTS.fields[:25])
+
 MODEL_REPLIES = T.StructType(
     [
         T.StructField("reply_id", T.LongType()),

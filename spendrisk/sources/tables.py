@@ -53,8 +53,10 @@ MISSING_MARKERS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None"]
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV export with a header, every column as text, so that periods
-    such as ``2025-01`` and markers such as ``NA`` are not guessed at."""
-    return spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    such as ``2025-01`` and markers such as ``NA`` are not guessed at. Column names
+    come in lower case; fields may hold commas, doubled quotes and line breaks."""
+    rows = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+    return rows.toDF(*[c.strip().lower() for c in rows.columns])
 
 
 def coerce_types(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -71,6 +73,10 @@ def coerce_types(df: DataFrame, schema: T.StructType) -> DataFrame:
             continue
         text = F.when(~F.trim(c.cast("string")).isin(*MISSING_MARKERS), F.trim(c.cast("string")))
         typed = text.try_cast(field.dataType)
+        if isinstance(field.dataType, T.IntegralType):
+            # Tools that know no missing integers write them as 3.0.
+            number = text.try_cast("double")
+            typed = F.coalesce(typed, F.when(number == F.floor(number), number.try_cast(field.dataType)))
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             typed = F.when(~F.isnan(typed), typed)
         out.append(typed.alias(field.name))
@@ -78,6 +84,19 @@ def coerce_types(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*out, *[c for c in df.columns if c not in known])
 
 
+def read_upload_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """An uploaded CSV in the columns and types of ``schema``, in any order and case.
+    Missing-value markers are null in text columns too, and absent columns are null."""
+    typed = coerce_types(read_csv_text(spark, path), schema)
+    columns = []
+    for field in schema.fields:
+        c = F.col(field.name) if field.name in typed.columns else F.lit(None).cast(field.dataType)
+        if isinstance(field.dataType, T.StringType):
+            c = F.when(~c.isin(*MISSING_MARKERS), c)
+        columns.append(c.alias(field.name))
+    return typed.select(*columns)
+
+
 def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
     """A scored CSV upload, typed like the scored export."""
     return coerce_types(read_csv_text(spark, path), schemas.SCORED_FORECASTS)
