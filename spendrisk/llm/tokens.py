@@ -14,6 +14,7 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -189,9 +190,9 @@ class Remembered:
         self.values = np.zeros(0, np.int64)
 
     def look_up(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        hashes, first, inverse = np.unique(
-            span_hash(prefix_hash(data), start, end), return_index=True, return_inverse=True
-        )
+        inverse, hashes = pd.factorize(span_hash(prefix_hash(data), start, end))
+        first = np.zeros(len(hashes), np.int64)
+        first[inverse[::-1]] = np.arange(len(inverse))[::-1]
         if len(self.known) > self.limit:
             self.forget()
             self.known, self.values = self.known[:0], self.values[:0]

@@ -78,14 +78,10 @@ class Encoder:
         size = np.append(0, np.cumsum(self.bounds[word + 1] - self.bounds[word]))
         return word, np.diff(size[first])
 
-    def records(self, texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Sequences of ``length`` ids, filled up at each text's end, and their number in each text."""
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and their number in each text."""
         word, tokens = self.words(texts)
-        ids = self.ids[spread(self.bounds[word], self.bounds[word + 1] - self.bounds[word])]
-        parts = -(-tokens // length)
-        out = np.full(int(parts.sum()) * length, self.filler, np.uint16)
-        out[spread((np.cumsum(parts) - parts) * length, tokens)] = ids
-        return out.reshape(-1, length), parts
+        return self.ids[spread(self.bounds[word], self.bounds[word + 1] - self.bounds[word])], tokens
 
 
 @lru_cache(maxsize=1)
@@ -107,13 +103,23 @@ def permute(number: np.ndarray, total: int, key: int = KEY) -> np.ndarray:
     return place.astype(np.int64)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> bytes:
+    return pa.decompress(packed, size, codec="zstd", asbytes=True)
+
+
 def write_shards(docs: DataFrame, ranks: bytes, path: str, length: int = SEQUENCE_TOKENS, shard_size: int = SHARD_SEQUENCES, key: int = KEY) -> int:
     """Write all sequences of ``doc_id, text`` below ``path``; returns their number.
 
     The texts are encoded twice, first to count: numbers need the counts of all
     earlier tasks, and keeping the ids would cost more disk than encoding again.
-    Both passes read the same partitions, also when a task is run anew.
+    Both passes read the same partitions, also when a task is run anew. Records of one
+    shard travel packed together.
     """
+    filler, stride = _encoder(ranks).filler, 16 + 2 * length
     split = docs.select("doc_id", "text", F.spark_partition_id().alias("part"))
 
     def count(texts: Texts) -> dict:
@@ -125,30 +131,45 @@ def write_shards(docs: DataFrame, ranks: bytes, path: str, length: int = SEQUENC
     before, total = {}, 0
     for part in sorted(counts):
         before[part], total = total, total + counts[part]
-    stride = 16 + 2 * length
 
-    def encode(batches):
+    def deal(batches):
         given = None
         for batch in batches:
             for row, texts in text_slices(batch.column("text")):
-                records, parts = _encoder(ranks).records(texts, length)
-                if given is None:
-                    given = before[batch.column("part")[0].as_py()]
-                out = np.zeros((len(records), stride), np.uint8)
-                ids = pc.fill_null(batch.column("doc_id").slice(row, len(parts)), -1).to_numpy().astype("<i8")
-                out[:, :8] = np.repeat(ids, parts)[:, None].view(np.uint8)
-                out[:, 8:16] = spread(np.zeros(len(parts), np.int64), parts).astype("<i8")[:, None].view(np.uint8)
-                out[:, 16:] = records.astype("<u2").view(np.uint8)
+                given = before[batch.column("part")[0].as_py()] if given is None else given
+                found, tokens = _encoder(ranks).encode(texts)
+                parts = -(-tokens // length)
+                ids = np.full(int(parts.sum()) * length, filler, "<u2")
+                ids[spread((np.cumsum(parts) - parts) * length, tokens)] = found
+                doc_ids = pc.fill_null(batch.column("doc_id").slice(row, len(parts)), -1).to_numpy().astype("<i8")
+                records = np.zeros((int(parts.sum()), stride), np.uint8)
+                records[:, :8] = np.repeat(doc_ids, parts)[:, None].view(np.uint8)
+                records[:, 8:16] = spread(np.zeros(len(parts), np.int64), parts).astype("<i8")[:, None].view(np.uint8)
+                records[:, 16:] = ids.reshape(-1, length).view(np.uint8)
                 place = permute(np.arange(given, given + len(records)), total, key)
                 given += len(records)
-                size = np.arange(len(records) + 1, dtype=np.int32) * stride
-                record = pa.BinaryArray.from_buffers(pa.binary(), len(records), [None, pa.py_buffer(size), pa.py_buffer(out)])
-                yield pa.RecordBatch.from_arrays([pa.array(place // shard_size), pa.array(place), record], ["shard", "place", "record"])
+                order = np.argsort(place)
+                shards, first = np.unique(place[order] // shard_size, return_index=True)
+                groups = np.split(order, first[1:])[: len(shards)]
+                yield pa.RecordBatch.from_pydict({
+                    "shard": pa.array(shards, pa.int64()),
+                    "places": pa.array([place[g].tobytes() for g in groups], pa.binary()),
+                    "records": pa.array([_pack(records[g]) for g in groups], pa.binary()),
+                })
+
+    def open_records(batches):
+        for shard in (row for batch in batches for row in batch.to_pylist()):
+            place = np.frombuffer(shard["places"], np.int64)
+            size = np.arange(len(place) + 1, dtype=np.int32) * stride
+            data = pa.py_buffer(_unpack(shard["records"], len(place) * stride))
+            record = pa.BinaryArray.from_buffers(pa.binary(), len(place), [None, pa.py_buffer(size), data])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(place), shard["shard"])), pa.array(place), record], ["shard", "place", "record"])
 
-    placed = split.mapInArrow(encode, "shard long, place long, record binary")
     partitions = max(1, min(-(-total // shard_size), 4 * shuffle_partitions(docs.sparkSession)))
     (
-        placed.repartition(partitions, "shard")
+        split.mapInArrow(deal, "shard long, places binary, records binary")
+        .repartition(partitions, "shard")
+        .mapInArrow(open_records, "shard long, place long, record binary")
         .sortWithinPartitions("shard", "place")
         .select("shard", F.col("record").cast("string").alias("value"))
         .write.partitionBy("shard")
