@@ -14,21 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendrisk.functions.columns import nan_to_null
-from spendrisk.functions.ordering import exact_quantiles
+
+SKETCH_ACCURACY = 10000
+# Share of the values that a bracket takes in on either side of the middle; ten times the sketch's error.
+BRACKET_MARGIN = 0.001
+# A bracket with at most so many values is sorted as a whole.
+BRACKET_VALUES = 10_000
 
 
 def _numeric(c: str) -> Column:
     return nan_to_null(F.col(c).cast("double"))
 
 
-def long_values(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """(feature, value) for every non-null, non-NaN value of the features (one scan)."""
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), _numeric(f).alias("value")) for f in features])
-    return df.select(F.explode(pairs).alias("kv")).select("kv.feature", "kv.value").filter(
-        F.col("value").isNotNull()
-    )
-
-
 @dataclass
 class MedianFit:
     features: list[str]
@@ -53,23 +50,54 @@ class MedianFit:
         return F.coalesce(_numeric(f), F.lit(self.medians[f]).cast("double"))
 
 
-def fit_medians(df: DataFrame, features: Sequence[str], approx: bool = False, accuracy: int = 10000) -> MedianFit:
+def _exact_medians(df: DataFrame, non_null: dict[str, int]) -> dict[str, float]:
+    """Medians by narrowing a bracket around the middle ranks of each feature.
+
+    A sketch proposes the ends of the bracket, a scan counts the values below and at each.
+    A middle rank then is one of the ends, or lies between them, among about a five
+    hundredth of the values. Few values left are sorted as a whole.
+    """
+    ranks = {f: {(n - 1) // 2, n // 2} for f, n in non_null.items() if n}
+    found: dict[str, dict[int, float]] = {f: {} for f in ranks}
+    between = dict.fromkeys(ranks, F.lit(True))
+    below, inside, margin = dict.fromkeys(ranks, 0), {f: non_null[f] for f in ranks}, dict.fromkeys(ranks, BRACKET_MARGIN)
+    held = lambda f: F.when(between[f], _numeric(f))
+    while wide := [f for f in ranks if ranks[f] and inside[f] > BRACKET_VALUES]:
+        shares = {f: [max(0.0, (min(ranks[f]) - below[f]) / inside[f] - margin[f]),
+                      min(1.0, (max(ranks[f]) + 1 - below[f]) / inside[f] + margin[f])] for f in wide}
+        ends = df.agg(*[F.percentile_approx(held(f), shares[f], SKETCH_ACCURACY) for f in wide]).first()
+        counts = df.agg(*[F.array(*[F.count_if(c) for end in ends[i] for c in (_numeric(f) < end, _numeric(f) <= end)])
+                          for i, f in enumerate(wide)]).first()
+        for (low, high), (under_low, to_low, under_high, to_high), f in zip(ends, counts, wide, strict=True):
+            if min(ranks[f]) < under_low or max(ranks[f]) >= to_high:
+                margin[f] *= 10
+                continue
+            found[f] |= {r: low for r in ranks[f] if r < to_low} | {r: high for r in ranks[f] if r >= under_high}
+            ranks[f] = {r for r in ranks[f] if r not in found[f]}
+            between[f] = (_numeric(f) > low) & (_numeric(f) < high)
+            below[f], inside[f] = to_low, under_high - to_low
+    few = [f for f in ranks if ranks[f]]
+    if few:
+        pairs = F.array(*[F.struct(F.lit(f).alias("feature"), held(f).alias("value")) for f in few])
+        values = df.select(F.inline(pairs)).where("value is not null").groupBy("feature").agg(F.sort_array(F.collect_list("value")))
+        for f, ordered in values.collect():
+            found[f] |= {r: ordered[r - below[f]] for r in ranks[f]}
+    return {f: sum(v.values()) / len(v) for f, v in found.items()}
+
+
+def fit_medians(df: DataFrame, features: Sequence[str], approx: bool = False, accuracy: int = SKETCH_ACCURACY) -> MedianFit:
     """Median of each feature over non-null, non-NaN values.
 
-    Exact by default: distinct values are counted, ordered through distributed
-    running counts, and the middle order statistics picked (memory bounded per
-    value range, not per feature). ``approx`` uses a bounded-memory sketch whose
-    rank error is at most ``non_null / accuracy``.
+    Exact by default, without shuffling the rows. ``approx`` takes one scan with a
+    bounded-memory sketch whose rank error is at most ``non_null / accuracy``.
     """
     features = list(features)
-    counts_row = df.agg(*[F.count(_numeric(f)).alias(f"c{i}") for i, f in enumerate(features)]).first()
-    non_null = {f: int(counts_row[f"c{i}"]) for i, f in enumerate(features)}
-    values = long_values(df, features)
+    measures = [F.count(_numeric(f)) for f in features]
     if approx:
-        got = values.groupBy("feature").agg(F.percentile_approx("value", 0.5, accuracy).alias("value")).collect()
-    else:
-        got = exact_quantiles(values, "value", [0.5], by=["feature"], midpoint_median=True).collect()
-    medians = {r["feature"]: (float(r["value"]) if r["value"] is not None else None) for r in got}
+        measures += [F.percentile_approx(_numeric(f), 0.5, accuracy) for f in features]
+    row = df.agg(*measures).first() if features else []
+    non_null = {f: int(row[i]) for i, f in enumerate(features)}
+    medians = dict(zip(features, row[len(features):], strict=True)) if approx else _exact_medians(df, non_null)
     return MedianFit(features, non_null, {f: medians.get(f) for f in features})
 
 

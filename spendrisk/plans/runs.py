@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendrisk.operators import analytics, evaluation, features, linear, logistic, pca
 from spendrisk.plans import model_jobs
-from spendrisk.session import output_dir
+from spendrisk.session import checkpoint_dir, output_dir
 from spendrisk.sources.runs import load_run, save_run
 from spendrisk.sources.tables import read_scored_forecasts
 
@@ -162,7 +162,12 @@ DASHBOARD_TABLES = {
 
 
 def _write_tables(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
-    """Write every dashboard table of ``rows`` under ``out``; returns (table, rows)."""
+    """Write every dashboard table of ``rows`` under ``out``; returns (table, rows).
+
+    The rows are checkpointed first, so that scoring runs once and not for each table.
+    """
+    checkpoint_dir(spark)
+    rows = rows.checkpoint()
     written = []
     for name, build in DASHBOARD_TABLES.items():
         path = os.path.join(out, name)

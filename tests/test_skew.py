@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from spendrisk.operators import analytics
+from spendrisk.operators.preprocess import fit_medians
 from spendrisk.sources import schemas
 from spendrisk.sources.forecasts import ingest_revisions
 
@@ -60,3 +61,19 @@ def test_hot_supplier_group_figures(spark):
     for supplier, r in want.iterrows():
         assert got[supplier]["rows"] == r["count"]
         assert abs(got[supplier]["mean_p"] - r["mean"]) < 1e-12
+
+
+def test_medians_narrow_to_the_exact_middle(spark):
+    """Many distinct values, heavy ties, an even count, NaN and null, and a feature without values."""
+    rows = spark.range(60_001).select(
+        ((F.col("id") * 7919) % 60_001).cast("double").alias("spread"),
+        F.when(F.col("id") > 0, F.sqrt(F.col("id") * 31 % 60_001)).alias("even"),
+        F.when(F.col("id") % 3 == 0, F.col("id").cast("double")).otherwise(5.0).alias("tied"),
+        F.when(F.col("id") < 4, F.col("id").cast("double")).otherwise(float("nan")).alias("few"),
+        F.when(F.col("id") < 30_000, 1.0).when(F.col("id") < 60_000, 2.0).alias("halves"),
+        F.lit(None).cast("double").alias("empty"),
+    )
+    fit = fit_medians(rows, rows.columns)
+    values = rows.toPandas().astype(float)
+    assert fit.dropped == ["empty"]
+    assert {f: fit.medians[f] for f in fit.kept} == {f: values[f].median() for f in fit.kept}
