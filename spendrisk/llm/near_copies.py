@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from spendrisk.llm.components import connected_components
 from spendrisk.llm.shared import find_shared
-from spendrisk.llm.tables import map_texts, read_table, small_side
+from spendrisk.llm.tables import map_texts, read_table, small_side, write_once
 from spendrisk.llm.tokens import Texts, shingle_sets
 from spendrisk.session import checkpoint_dir
 
@@ -130,7 +130,7 @@ def _tile_pairs(postings: DataFrame) -> DataFrame:
 def link_near_copies(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of each row of ``docs`` (``doc_id, text``)."""
     checkpoint_dir(docs.sparkSession)
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    numbered = write_once(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered-texts")
     counts = find_shared(numbered, shingle_sets).checkpoint()
     candidates = counts.where(100 * F.col("n_shared") >= PERCENT * F.col("n_parts")).select("row")
     found = map_texts(

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendrisk.llm.shared import find_shared
-from spendrisk.llm.tables import read_table
+from spendrisk.llm.tables import read_table, write_once
 from spendrisk.llm.tokens import Texts, prefix_hash, span_hash, spread, text_slices
 from spendrisk.session import checkpoint_dir, shuffle_partitions
 
@@ -273,7 +273,8 @@ def _remaining(texts: Texts, covered: np.ndarray) -> dict:
 def _apply(docs: DataFrame, measure, fields: str, keep: tuple) -> DataFrame:
     """What ``measure`` finds in each text with its repeated bytes."""
     checkpoint_dir(docs.sparkSession)
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.struct(*keep).alias("doc"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.struct(*keep).alias("doc"))
+    numbered = write_once(rows, "numbered-texts")
     shared = find_shared(numbered, _anchors, places=True, frequent=BUSY_RUNS).where("n_shared > 0").checkpoint()
     n_runs = shared.agg(F.sum("n_shared")).first()[0] or 0
     # Joined once: both uses have the same columns, so Spark shuffles the texts once for both.

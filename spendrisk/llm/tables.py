@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendrisk.llm.tokens import Texts, text_slices
+from spendrisk.session import output_dir
 
 # Tables that grow with the data are broadcast up to this size, and shuffled beyond.
 BROADCAST_BYTES = 16 << 20
@@ -19,6 +20,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as written to a new folder of the run, for values that depend on how the input is split.
+
+    Spark splits files by the cores it has at the time, so numbers taken from partitions
+    can differ from one job to the next. Read from here they are the same in all.
+    """
+    path = output_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_side(df: DataFrame, row_bytes: int) -> DataFrame:
     """``df``, marked for broadcast if its rows of about ``row_bytes`` stay below the limit.
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,8 +29,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendrisk.llm.tables import map_texts, read_table
-from spendrisk.llm.tokens import Remembered, Texts, find_units, mix, spread, text_slices
+from spendrisk.llm.tables import read_table, write_once
+from spendrisk.llm.tokens import SLICE_BYTES, Remembered, Texts, find_units, mix, spread, text_slices
 from spendrisk.session import output_dir, shuffle_partitions
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -111,43 +112,60 @@ def _unpack(packed: bytes, size: int) -> bytes:
     return pa.decompress(packed, size, codec="zstd", asbytes=True)
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Whole rows in groups of about ``SLICE_BYTES`` of ids."""
+    group = np.cumsum(pc.binary_length(batch.column("ids")).to_numpy().astype(np.int64)) // SLICE_BYTES
+    edges = np.flatnonzero(np.diff(group, prepend=-1, append=-1)).tolist()
+    for start, end in zip(edges[:-1], edges[1:], strict=True):
+        yield batch.slice(start, end - start)
+
+
 def write_shards(docs: DataFrame, ranks: bytes, path: str, length: int = SEQUENCE_TOKENS, shard_size: int = SHARD_SEQUENCES, key: int = KEY) -> int:
     """Write all sequences of ``doc_id, text`` below ``path``; returns their number.
 
-    The texts are encoded twice, first to count: numbers need the counts of all
-    earlier tasks, and keeping the ids would cost more disk than encoding again.
-    Both passes read the same partitions, also when a task is run anew. Records of one
-    shard travel packed together.
+    Numbers need the counts of all earlier tasks, so the ids are written first, each
+    text's with the number of sequences before it in its task. Records of one shard
+    travel packed together.
     """
     filler, stride = _encoder(ranks).filler, 16 + 2 * length
-    split = docs.select("doc_id", "text", F.spark_partition_id().alias("part"))
+    split = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("task"))
 
-    def count(texts: Texts) -> dict:
-        return {"sequences": -(-_encoder(ranks).words(texts)[1] // length)}
+    def encode(batches):
+        given = 0
+        for batch in batches:
+            for row, texts in text_slices(batch.column("text")):
+                found, tokens = _encoder(ranks).encode(texts)
+                parts = -(-tokens // length)
+                ends = np.append(0, 2 * np.cumsum(tokens)).astype(np.int32)
+                ids = pa.BinaryArray.from_buffers(pa.binary(), len(tokens), [None, pa.py_buffer(ends), pa.py_buffer(found.astype("<u2"))])
+                own = batch.slice(row, len(tokens))
+                yield pa.RecordBatch.from_arrays(
+                    [own.column("doc_id"), own.column("task"), pa.array(given + np.cumsum(parts) - parts), pa.array(parts), ids],
+                    ["doc_id", "task", "earlier", "parts", "ids"],
+                )
+                given += int(parts.sum())
 
-    counted = map_texts(split, count, "sequences long", keep=["part"]).groupBy("doc.part").agg(F.sum("sequences").alias("n"))
-    # One number for each partition of the input.
-    counts = dict(counted.collect())
+    encoded = write_once(split.mapInArrow(encode, "doc_id long, task int, earlier long, parts long, ids binary"), "token-ids").where("parts > 0")
+    # One number for each task that wrote ids.
+    counts = dict(encoded.groupBy("task").agg(F.sum("parts")).collect())
     before, total = {}, 0
-    for part in sorted(counts):
-        before[part], total = total, total + counts[part]
+    for task in sorted(counts):
+        before[task], total = total, total + counts[task]
 
     def deal(batches):
-        given = None
         for batch in batches:
-            for row, texts in text_slices(batch.column("text")):
-                given = before[batch.column("part")[0].as_py()] if given is None else given
-                found, tokens = _encoder(ranks).encode(texts)
-                parts = -(-tokens // length)
+            for some in _slices(batch):
+                parts = some.column("parts").to_numpy()
+                tokens = pc.binary_length(some.column("ids")).to_numpy() // 2
                 ids = np.full(int(parts.sum()) * length, filler, "<u2")
-                ids[spread((np.cumsum(parts) - parts) * length, tokens)] = found
-                doc_ids = pc.fill_null(batch.column("doc_id").slice(row, len(parts)), -1).to_numpy().astype("<i8")
+                ids[spread((np.cumsum(parts) - parts) * length, tokens)] = np.frombuffer(b"".join(some.column("ids").to_pylist()), "<u2")
+                doc_ids = pc.fill_null(some.column("doc_id"), -1).to_numpy().astype("<i8")
                 records = np.zeros((int(parts.sum()), stride), np.uint8)
                 records[:, :8] = np.repeat(doc_ids, parts)[:, None].view(np.uint8)
                 records[:, 8:16] = spread(np.zeros(len(parts), np.int64), parts).astype("<i8")[:, None].view(np.uint8)
                 records[:, 16:] = ids.reshape(-1, length).view(np.uint8)
-                place = permute(np.arange(given, given + len(records)), total, key)
-                given += len(records)
+                first = np.array([before[task] for task in some.column("task").to_pylist()]) + some.column("earlier").to_numpy()
+                place = permute(spread(first, parts), total, key)
                 order = np.argsort(place)
                 shards, first = np.unique(place[order] // shard_size, return_index=True)
                 groups = np.split(order, first[1:])[: len(shards)]
@@ -167,7 +185,7 @@ def write_shards(docs: DataFrame, ranks: bytes, path: str, length: int = SEQUENC
 
     partitions = max(1, min(-(-total // shard_size), 4 * shuffle_partitions(docs.sparkSession)))
     (
-        split.mapInArrow(deal, "shard long, places binary, records binary")
+        encoded.mapInArrow(deal, "shard long, places binary, records binary")
         .repartition(partitions, "shard")
         .mapInArrow(open_records, "shard long, place long, record binary")
         .sortWithinPartitions("shard", "place")

@@ -1,6 +1,7 @@
 """Operators on whole texts against plain versions of what they compute."""
 
 import hashlib
+import itertools
 import math
 import re
 import zlib
@@ -102,6 +103,38 @@ def test_repeated_strings_match_a_set(docs, texts, monkeypatch, frequent):
     assert cut.columns == docs.columns and cut.count() == len(texts)
 
 
+@pytest.fixture
+def cores_change(spark, docs, monkeypatch):
+    """Each action splits files in another way, as it does when executors come and go."""
+    key, turn = "spark.sql.files.minPartitionNum", itertools.count()
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+
+    def changed(action):
+        def run(*args, **named):
+            spark.conf.set(key, (2, 7, 3, 12)[next(turn) % 4])
+            return action(*args, **named)
+
+        return run
+
+    for name in ("checkpoint", "collect", "count", "first"):
+        monkeypatch.setattr(type(docs), name, changed(getattr(type(docs), name)))
+    yield
+    spark.conf.unset(key)
+    spark.conf.set("spark.sql.files.openCostInBytes", before)
+
+
+def test_results_do_not_depend_on_splits(spark, docs, texts, tmp_path, cores_change):
+    docs.repartition(12).write.parquet(f"{tmp_path}/docs")
+    files = spark.read.parquet(f"{tmp_path}/docs")
+    fields = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    for operator in (near_copies.link_near_copies, lambda d: suffixes._apply(d, suffixes._digests, fields, ("doc_id",))):
+        assert sorted(operator(files).collect()) == sorted(operator(docs).collect())
+    total = training_order.write_shards(files, training_order.read_ranks(), f"{tmp_path}/shards", length=16, shard_size=50)
+    rows = training_order.read_shards(spark, f"{tmp_path}/shards", 16, 50).collect()
+    assert len({(r.doc_id, r.part) for r in rows}) == len(rows) == total
+
+
 def test_difference_cover_meets_every_pair():
     differences = {(a - b) % suffixes.PERIOD for a in suffixes.COVER for b in suffixes.COVER}
     assert differences == set(range(suffixes.PERIOD))
