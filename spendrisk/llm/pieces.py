@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from math import log
+from math import exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,6 @@ MODEL_FILE = "piece_bpe_32k.model"
 # Below 1 the draws are more even, above 1 closer to the most likely segmentation.
 SHARPNESS = 1.0
 SEED = 29
-# The lattice of a very long word is cut, so that its probabilities stay in range.
-MAX_WORD_BYTES = 96
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -58,7 +56,8 @@ class Vocabulary:
             chance = 1 / ((2 - scores) * log(1.78 * size))
         else:
             chance = np.exp(scores)
-        chance = chance**sharpness
+        # No piece is impossible, however low its score.
+        chance = np.maximum(chance**sharpness, 1e-250)
         self.text = [b""] * size
         self.pieces: dict[bytes, tuple[int, float]] = {}
         self.byte_ids = [0] * 256
@@ -69,7 +68,9 @@ class Vocabulary:
             elif model.is_byte(i):
                 self.text[i] = bytes([int(name[3:-1], 16)])
                 self.byte_ids[self.text[i][0]] = i
-        self.byte_chance = float(chance.min())
+        # Some models give runs of spaces a score far below all ranks, which says nothing about bytes.
+        self.byte_chance = float(chance[np.array(plain) & (scores > -size)].min())
+        self.lowest = log(min(self.byte_chance, *(c for _, c in self.pieces.values())))
         self.longest = max(map(len, self.pieces))
         lengths = np.array([len(t) for t in self.text])
         self.flat, self.length, self.first = np.frombuffer(b"".join(self.text), np.uint8), lengths, np.cumsum(lengths) - lengths
@@ -78,14 +79,6 @@ class Vocabulary:
         return self.flat[spread(self.first[ids], self.length[ids])]
 
 
-def _next_cut(word: bytes, after: int) -> int:
-    """Where the lattice of a word is cut next: at the end, or before a character."""
-    at = after + MAX_WORD_BYTES
-    while at < len(word) and word[at] & 0xC0 == 0x80:
-        at += 1
-    return min(at, len(word))
-
-
 class Lattices:
     """Lattices of distinct words. Nodes are byte positions.
 
@@ -102,33 +95,49 @@ class Lattices:
         self.reach, self.back, self.piece = np.zeros(0), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.nodes = 0
 
-    def build(self, words: list[bytes]) -> np.ndarray:
+    def find_paths(self, word: bytes) -> tuple[list[float], list[list]]:
+        """The edges into each position as weight, start and piece, and the sum of their weights.
+
+        Weights are probabilities of all paths by an edge. Where those of a long word could
+        become too small for a number, each position has a scale of its own.
+        """
         pieces, byte_ids = self.vocabulary.pieces, self.vocabulary.byte_ids
-        byte_chance, longest = self.vocabulary.byte_chance, self.vocabulary.longest
+        byte_chance, longest, size = self.vocabulary.byte_chance, self.vocabulary.longest, len(word)
+        scaled = size * self.vocabulary.lowest < -600
+        total = [1.0] + [0.0] * size
+        scale = [0.0] * (size + 1) if scaled else []
+        into: list[list] = [[] for _ in range(size + 1)]
+        for i in range(size + 1):
+            if scaled and into[i]:
+                # Until here the edges hold logarithms.
+                scale[i] = max(into[i])[0]
+                into[i] = [(exp(weight - scale[i]), start, found) for weight, start, found in into[i]]
+                total[i] = 0.0
+                for weight, _, _ in into[i]:
+                    total[i] += weight
+            here = total[i]
+            if not here or i == size:
+                continue
+            edges = []
+            for j in range(i + 1, min(size, i + longest) + 1):
+                found = pieces.get(word[i:j])
+                if found:
+                    edges.append((j, found[1], found[0]))
+            # The bytes of a character that is no piece lead from one to the next.
+            if word[i] & 0xC0 == 0x80 or word[i : i + 1 + (word[i] >= 0xC0) + (word[i] >= 0xE0) + (word[i] >= 0xF0)] not in pieces:
+                edges.append((i + 1, byte_chance, byte_ids[word[i]]))
+            for j, chance, found in edges:
+                weight = scale[i] + log(here) + log(chance) if scaled else here * chance
+                total[j] += 0.0 if scaled else weight
+                into[j].append((weight, i, found))
+        return total, into
+
+    def build(self, words: list[bytes]) -> np.ndarray:
         reach, back, piece, ends = [], [], [], []
         node = self.nodes
         for word in words:
             size = len(word)
-            total = [1.0] + [0.0] * size
-            into: list[list] = [[] for _ in range(size + 1)]
-            cut = _next_cut(word, 0)
-            for i in range(size):
-                here = total[i]
-                if not here:
-                    continue
-                if i == cut:
-                    here, cut = 1.0, _next_cut(word, i)
-                for j in range(i + 1, min(cut, i + longest) + 1):
-                    found = pieces.get(word[i:j])
-                    if found:
-                        weight = here * found[1]
-                        total[j] += weight
-                        into[j].append((weight, i, found[0]))
-                # The bytes of a character that is no piece lead from one to the next.
-                if word[i] & 0xC0 == 0x80 or word[i : i + 1 + (word[i] >= 0xC0) + (word[i] >= 0xE0) + (word[i] >= 0xF0)] not in pieces:
-                    weight = here * byte_chance
-                    total[i + 1] += weight
-                    into[i + 1].append((weight, i, byte_ids[word[i]]))
+            total, into = self.find_paths(word)
             for j in range(1, size + 1):
                 part, whole = 0.0, total[j]
                 for weight, i, found in into[j]:

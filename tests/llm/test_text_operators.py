@@ -7,10 +7,12 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from spendrisk.llm import language_model, mixing, near_copies, pieces, quality, suffixes, training_order
 from spendrisk.llm.tables import map_texts
+from spendrisk.llm.tokens import Texts
 
 WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -169,6 +171,18 @@ def test_pieces_decode_to_the_text(docs, texts):
     assert again == {r.doc.doc_id: r.pieces for r in encoded.collect()}
 
 
+def test_pieces_of_very_long_words():
+    lattices = pieces.Lattices(pieces.Vocabulary(pieces.read_model(), 1.0))
+    # Made up: long runs of digits, of characters outside the vocabulary, and a word that goes on past 96 bytes.
+    for word in ("7" * 2000, "\U0001f995" * 300, "\u1230\u120b\u121d" * 200, "x" * 92 + "information"):
+        raw = np.frombuffer(word.encode(), np.uint8)
+        texts = Texts(np.tile(raw, 400), np.arange(401) * len(raw))
+        ids, bounds = lattices.sample(texts, np.arange(400, dtype=np.uint64))
+        assert np.array_equal(lattices.vocabulary.decode(ids), texts.data)
+    ends = [set(np.cumsum(lattices.vocabulary.length[ids[a:b]]).tolist()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    assert any(96 not in e for e in ends)
+
+
 def test_shards_hold_all_sequences_in_another_order(spark, docs, texts, tmp_path):
     ranks = training_order.read_ranks()
     total = training_order.write_shards(docs, ranks, f"{tmp_path}/shards", length=16, shard_size=50)
