@@ -103,17 +103,19 @@ def _usable(vector: Column) -> Column:
 def _tiles(rows: DataFrame, group: list[str]) -> DataFrame:
     """``rows`` with ``tile`` and ``part``: any two rows of a group meet in one tile.
 
-    Groups over ``TILE`` rows are cut into parts, with a tile for every two of them.
+    Groups over ``TILE`` rows are cut into parts, with a tile for every two of them. Each
+    ``task`` has tiles of about ``TASK_ROWS`` rows, counting a row once for every tile it is in.
     """
-    sizes = rows.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / TILE).alias("parts"), F.count(F.lit(1)).alias("members"))
-    parted = rows.join(sizes.where("members > 1").drop("members"), group).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    sizes = rows.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / TILE).alias("parts"), F.count(F.lit(1)).alias("members")).where("members > 1").checkpoint()
+    tasks = max(1, (sizes.agg(F.sum(F.col("parts") * F.col("members"))).first()[0] or 0) // TASK_ROWS)
+    parted = rows.join(sizes.drop("members"), group).withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
     other = parted.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return other.withColumn("tile", F.xxhash64(*group, F.least("part", "other"), F.greatest("part", "other"))).withColumn(
-        "same", F.col("parts") == 1
+        "task", F.pmod("tile", F.lit(tasks))
     ).drop("parts")
 
 
-def _by_tile(rows: DataFrame, compare, schema: str, n_rows: int) -> DataFrame:
+def _by_tile(rows: DataFrame, compare, schema: str) -> DataFrame:
     """``compare`` each tile; a task's call gets many tiles."""
     names = [f.split()[0] for f in schema.split(", ")]
 
@@ -124,7 +126,7 @@ def _by_tile(rows: DataFrame, compare, schema: str, n_rows: int) -> DataFrame:
         found = [compare(table.slice(a, b - a)) for a, b in zip(edge[:-1].tolist(), edge[1:].tolist(), strict=True)]
         return pa.table([pa.array(np.concatenate(c), pa.int64()) for c in zip(*found, strict=True)], names)
 
-    return rows.groupBy(F.pmod("tile", F.lit(max(1, n_rows // TASK_ROWS))).alias("task")).applyInArrow(run, schema)
+    return rows.groupBy("task").applyInArrow(run, schema)
 
 
 def _labels(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -180,10 +182,10 @@ def link_embeddings(vectors: DataFrame) -> DataFrame:
     kind = nodes.schema["vector"].dataType.simpleString()
     listed = nodes.select("node", "vector", "size").mapInArrow(list_caps, f"node long, vector {kind}, size int, caps array<long>")
     placed = listed.select("node", "vector", "size", F.explode("caps").alias("cap"))
-    labels = _by_tile(_tiles(placed, ["size", "cap"]), _labels, "a long, b long", n * CAPS)
+    labels = _by_tile(_tiles(placed, ["size", "cap"]), _labels, "a long, b long")
     components = connected_components(labels.distinct()).checkpoint()
     together = nodes.join(components, "node")
-    counted = _by_tile(_tiles(together, ["size", "component"]), _counts, "node long, links long", n)
+    counted = _by_tile(_tiles(together, ["size", "component"]), _counts, "node long, links long")
     links = counted.groupBy("node").agg(F.sum("links").alias("links"))
     of_node = (
         nodes.select("vector", "node", "copies").join(components, "node", "left").join(links, "node", "left")

@@ -28,6 +28,15 @@ def test_chat_windows_read_back(spark):
     assert chat.chat_digests(turns.where("false")).count() == 0
 
 
+def test_tasks_stay_small_in_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "TILE", 16)
+    monkeypatch.setattr(embeddings, "TASK_ROWS", 400)
+    rows = spark.range(1000).select(F.col("id").alias("node"), F.lit(1).alias("cap"))
+    run = embeddings._by_tile(embeddings._tiles(rows, ["cap"]), lambda t: (t.column("task").to_numpy(),), "task long")
+    sizes = [r["count"] for r in run.groupBy("task").count().collect()]
+    assert sum(sizes) > 50_000 and max(sizes) < 2 * 400
+
+
 def test_embedding_links_match_all_pairs(spark):
     draw = random.Random(2)
     base = [[draw.gauss(0, 1) for _ in range(16)] for _ in range(40)]
