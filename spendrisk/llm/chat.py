@@ -11,7 +11,8 @@ repeated and new turns. Inside roles and texts ``\`` and ``<`` are written ``\\`
 taken for one, and reading back gives every turn as it was.
 
 Defined cases: null roles and texts are empty; turns are ordered by number, then
-role and text, nulls first; a turn larger than the budget has a window of its own;
+role and text, nulls first; history gives way to a large turn before the system turn
+does; a turn that does not fit beside the system turn opens a window without context;
 repeated rows are turns like any other.
 """
 
@@ -94,9 +95,8 @@ def _windows(rows: Iterator[tuple], window_size: int, history_size: int) -> Iter
             filled = False
         elif filled and window.size + size > window_size:
             yield window.row()
-            context = _context(system, recent, history_size)
-            if sum(t[2] for t in context) + size > window_size:
-                context = []
+            room = window_size - size - (system[2] if system else 0)
+            context = _context(system, recent, min(history_size, room)) if room >= 0 else []
             window = _Window(conversation, window.number + 1, context)
         window.add(*turn)
         filled = True

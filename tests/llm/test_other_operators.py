@@ -28,6 +28,13 @@ def test_chat_windows_read_back(spark):
     assert chat.chat_digests(turns.where("false")).count() == 0
 
 
+def test_large_turns_keep_the_system_turn():
+    # Made up: the third turn leaves room for the system turn, but not for the history.
+    turns = [(1, "system", "Be brief.", 10), (1, "user", "first", 20), (1, "assistant", "second", 20), (1, "user", "third", 45), (1, "assistant", "fourth", 5)]
+    windows = [w["formatted"] for w in chat._windows(iter(turns), 60, 20)]
+    assert windows[1:] == ["<|system|>Be brief.<|end|><|><|user|>third<|end|><|assistant|>fourth<|end|>"]
+
+
 def test_tasks_stay_small_in_a_large_group(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "TILE", 16)
     monkeypatch.setattr(embeddings, "TASK_ROWS", 400)
