@@ -173,6 +173,15 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without near copies: of each group the document with the smallest id stays."""
+    """``docs`` without near copies: of each group the document with the smallest id stays.
+
+    Of several rows with that id the first in the order of their columns stays.
+    """
     copies = link_near_copies(docs).where("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    kept = docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select(F.col("doc_id").alias("again")).checkpoint()
+    if repeated.isEmpty():
+        return kept
+    several = kept.join(repeated, F.col("doc_id") == F.col("again"), "left_semi")
+    first = several.groupBy("doc_id").agg(F.min(F.struct(*[F.col(f"`{c}`") for c in docs.columns])).alias("first")).select("first.*")
+    return kept.join(repeated, F.col("doc_id") == F.col("again"), "left_anti").union(first)

@@ -85,6 +85,12 @@ def test_near_copies_match_all_pairs(docs, texts):
     assert {r.doc_id for r in kept.collect()} == set(group)
 
 
+def test_one_row_stays_of_a_repeated_id(spark):
+    rows = [(1, "b", "one two three four five six"), (1, "a", "one two three four five six"), (2, "a", "one two three four five six"), (3, "a", "another text")]
+    kept = near_copies.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert sorted(map(tuple, kept.collect())) == [rows[1], rows[3]]
+
+
 @pytest.mark.parametrize("frequent", [5000, 2])
 def test_repeated_strings_match_a_set(docs, texts, monkeypatch, frequent):
     monkeypatch.setattr(suffixes, "BUSY_RUNS", frequent)
