@@ -21,6 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,20 +33,31 @@ SCALE, OFFSET = 64, 1_000_000
 COMPONENTS = 16
 # A share of all variance below which an eigenvalue is a rounding error.
 NO_VARIANCE = 1e-12
+GROUPS = 64
 SCHEMA = "vec_id long, component int, n long, deviation decimal(38,0), whitened double, explained double, identity_error double"
 
 
 def add_up(rows: DataFrame, measure: Callable[[np.ndarray], list], size: int, kind: str) -> list:
-    """What ``measure`` finds in blocks of the vectors ``x``, summed place by place."""
+    """What ``measure`` finds in blocks of the vectors ``x``, summed place by place.
+
+    Each task adds up its own blocks, ``GROUPS`` tasks the results, and the driver theirs.
+    """
+    schema = pa.schema([("part", pa.int32()), ("sums", pa.list_(pa.decimal128(38, 0) if "decimal" in kind else pa.float64()))])
+
+    def total(found: Iterator[list], part: int) -> pa.Table:
+        sums = reduce(np.add, (np.array(f, object) for f in found), 0)
+        return pa.table([[part], [np.atleast_1d(sums).tolist()]], schema=schema) if np.ndim(sums) else schema.empty_table()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                found = measure(as_rows(batch.column("x"), size))
-                yield pa.RecordBatch.from_arrays([pa.array([found], pa.list_(pa.decimal128(38, 0) if "decimal" in kind else pa.float64()))], ["sums"])
+        found = (measure(as_rows(batch.column("x"), size)) for batch in batches if len(batch))
+        yield from total(found, TaskContext.get().partitionId() % GROUPS).to_batches()
+
+    def join(table: pa.Table) -> pa.Table:
+        return total((sums.as_py() for sums in table.column("sums")), table.column("part")[0].as_py())
 
-    places = rows.select("x").mapInArrow(run, f"sums array<{kind}>").select(F.posexplode("sums"))
-    return [r[1] for r in places.groupBy("pos").agg(F.sum("col")).orderBy("pos").collect()]
+    names = f"part int, sums array<{kind}>"
+    joined = rows.select("x").mapInArrow(run, names).groupBy("part").applyInArrow(join, names)
+    return reduce(np.add, (np.array(r.sums, object) for r in joined.collect())).tolist()
 
 
 def _whole(values: np.ndarray, factor: int) -> np.ndarray:
@@ -116,7 +128,7 @@ def identity_error(distinct: DataFrame, size: int, fit: Whitening) -> float | No
     if not real:
         return None
     products = lambda x: (lambda w: (w.T @ w).ravel().tolist())(fit.apply(x)[:, :real])
-    found = np.array(add_up(distinct, products, size, "double")).reshape(real, real)
+    found = np.array(add_up(distinct, products, size, "double"), np.float64).reshape(real, real)
     return float(np.abs(found / fit.n - np.eye(real)).max())
 
 
