@@ -280,6 +280,34 @@ def histogram(scores: DataFrame, bins: int = 30) -> DataFrame:
                           high.alias("bin_high"), "count")
 
 
+def histograms(rows: DataFrame, measures: dict[str, str | None], bins: int = 30) -> DataFrame:
+    """``measure, bin, y, bin_low, bin_high, count`` of several columns, counted in one scan.
+
+    ``measures`` names the columns, each with the column by whose values its counts are split, or
+    none. Every column has ``bins`` bins of equal width between its smallest and largest value, numbered
+    from 1; a column with a single value has one. Bins without rows are left out, and so are null and NaN.
+    """
+    names = list(measures)
+    value = {m: nan_to_null(F.col(m).cast("double")) for m in names}
+    ends = rows.agg(*[f(value[m]) for m in names for f in (F.min, F.max)]).first()
+    entries, ranges = [], []
+    for i, (m, by) in enumerate(measures.items()):
+        low, high = ends[2 * i], ends[2 * i + 1]
+        if low is None:
+            continue
+        width = (high - low) / bins
+        place = F.when(value[m].isNotNull(), F.least(F.floor((value[m] - low) / width) + 1, F.lit(bins)) if width else F.lit(1))
+        entries.append(F.struct(F.lit(m).alias("measure"), place.cast("int").alias("bin"), (F.col(by) if by else F.lit(None)).cast("double").alias("y")))
+        last = bins if width else 1
+        ranges += [(m, b, low + (b - 1) * width, high if b == last else low + b * width) for b in range(1, last + 1)]
+    schema = "measure string, bin int, bin_low double, bin_high double"
+    bounds = rows.sparkSession.createDataFrame(ranges, schema)
+    if not entries:
+        return bounds.select("measure", "bin", F.lit(None).cast("double").alias("y"), "bin_low", "bin_high", F.lit(0).cast("long").alias("count"))
+    counts = rows.select(F.inline(F.array(*entries))).where("bin is not null").groupBy("measure", "bin", "y").agg(F.count(F.lit(1)).alias("count"))
+    return counts.join(F.broadcast(bounds), ["measure", "bin"]).select("measure", "bin", "y", "bin_low", "bin_high", "count")
+
+
 def box_summary(scores: DataFrame) -> DataFrame:
     """Quartiles, 1.5 x IQR whiskers and outlier count of ``p`` per outcome value."""
     rows = scores.filter(F.col("y").isNotNull())

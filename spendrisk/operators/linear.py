@@ -59,16 +59,17 @@ def fit_linear(rows: DataFrame, target: str, factor: str) -> LinearFit:
     return LinearFit(target, factor, int(stats["n_train"]), int(stats["n_test"]), intercept, slope)
 
 
-def score_linear(rows: DataFrame, fit: LinearFit, threshold: float = 0.5) -> DataFrame:
-    """Test rows: clipped prediction, flag at the threshold, residual, target."""
+def score_linear(rows: DataFrame, fit: LinearFit, threshold: float = 0.5, with_factor: bool = False) -> DataFrame:
+    """Test rows: clipped prediction, flag at the threshold, residual, target, and on request ``factor_value``."""
     test = rows.filter(F.col("split") == "test")
     prediction = clip01(F.lit(fit.intercept) + F.lit(fit.slope) * F.col("__x"))
-    return test.select(*KEYS, prediction.alias("prediction"), F.col("__y").alias("y")).select(
+    return test.select(*KEYS, prediction.alias("prediction"), F.col("__y").alias("y"), F.col("__x").alias("factor_value")).select(
         *KEYS,
         "prediction",
         (F.col("prediction") >= threshold).cast("int").alias("predicted_flag"),
         (F.col("y") - F.col("prediction")).alias("residual"),
         "y",
+        *["factor_value"] * with_factor,
     )
 
 

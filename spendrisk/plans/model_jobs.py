@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendrisk.operators import bridge, features, linear, logistic, pca, preprocess, split
+from spendrisk.operators import backtest, bridge, features, linear, logistic, pca, preprocess, split
 from spendrisk.session import checkpoint_dir, output_dir
 from spendrisk.sources.forecasts import ingest_revisions
 from spendrisk.sources.suppliers import ingest_suppliers
@@ -212,16 +212,24 @@ def pca_fit(spark: SparkSession, tables_dir: str, n_components: float | int | st
     return _remember(_memo_key(spark, tables_dir, "pca", n_components, mode, target), build)
 
 
-def pca_variance(spark: SparkSession, tables_dir: str, n_components: float | int = 0.95) -> DataFrame:
-    return pca.variance_table(spark, pca_fit(spark, tables_dir, n_components))
+def _written(spark: SparkSession, table: DataFrame, name: str, output_path: str | None) -> DataFrame:
+    """``table`` as written to ``output_path``, or to a new folder."""
+    out = output_path or output_dir(spark, name)
+    table.write.parquet(out)
+    return spark.read.parquet(out)
+
 
+def pca_variance(spark: SparkSession, tables_dir: str, n_components: float | int = 0.95, output_path: str | None = None) -> DataFrame:
+    return _written(spark, pca.variance_table(spark, pca_fit(spark, tables_dir, n_components)), "pca_variance", output_path)
 
-def pca_loadings(spark: SparkSession, tables_dir: str, n_components: float | int = 0.95) -> DataFrame:
-    return pca.loadings_table(spark, pca_fit(spark, tables_dir, n_components))
 
+def pca_loadings(spark: SparkSession, tables_dir: str, n_components: float | int = 0.95, output_path: str | None = None) -> DataFrame:
+    return _written(spark, pca.loadings_table(spark, pca_fit(spark, tables_dir, n_components)), "pca_loadings", output_path)
 
-def pca_scores(spark: SparkSession, tables_dir: str, n_components: float | int = 0.95) -> DataFrame:
-    return pca.scores(prepared_revisions(spark, tables_dir), pca_fit(spark, tables_dir, n_components))
+
+def pca_scores(spark: SparkSession, tables_dir: str, n_components: float | int = 0.95, output_path: str | None = None) -> DataFrame:
+    scores = pca.scores(prepared_revisions(spark, tables_dir), pca_fit(spark, tables_dir, n_components))
+    return _written(spark, scores, "pca_scores", output_path)
 
 
 def pca_class_means(spark: SparkSession, tables_dir: str, n_components: float | int = 0.95) -> DataFrame:
@@ -241,8 +249,8 @@ def factor(spark: SparkSession, tables_dir: str, target: str = features.TARGET,
     return _remember(_memo_key(spark, tables_dir, "factor", target, n_components), build)
 
 
-def select_factor(spark: SparkSession, tables_dir: str, target: str = features.TARGET) -> DataFrame:
-    return pca.factor_table(spark, factor(spark, tables_dir, target))
+def select_factor(spark: SparkSession, tables_dir: str, target: str = features.TARGET, output_path: str | None = None) -> DataFrame:
+    return _written(spark, pca.factor_table(spark, factor(spark, tables_dir, target)), "selected_factor", output_path)
 
 
 def driver_ranking(spark: SparkSession, tables_dir: str, top_n: int = 10) -> DataFrame:
@@ -302,7 +310,7 @@ def logistic_model(spark: SparkSession, tables_dir: str, mode: str = "full",
         if not numeric and not categorical:
             raise ValueError("no feature remains after selection")
         train = rows.filter(F.col("split") == "train")
-        return logistic.fit_logistic(train, _training_events(spark, tables_dir, fraction), numeric, categorical)
+        return logistic.fit_logistic(train, numeric, categorical)
     return _remember(_memo_key(spark, tables_dir, "logistic", mode, fraction), build)
 
 
@@ -314,7 +322,7 @@ def history_model(spark: SparkSession, tables_dir: str, mode: str = "full") -> l
         sets = features.feature_sets(mode)
         numeric = features.usable_features(prepared.columns, sets["numeric"])
         categorical = features.usable_features(prepared.columns, sets["categorical"])
-        return logistic.fit_logistic(labelled, labelled, numeric, categorical)
+        return logistic.fit_logistic(labelled, numeric, categorical)
     return _remember(_memo_key(spark, tables_dir, "history_model", mode), build)
 
 
@@ -339,5 +347,18 @@ def logistic_score(spark: SparkSession, tables_dir: str, mode: str = "full", thr
                          "predicted_failure_flag", F.col(features.TARGET).cast("int").alias("y"))
 
 
+def coefficient_slopes(spark: SparkSession, tables_dir: str, mode: str = "full") -> DataFrame:
+    """Every coefficient with the slope of the training objective there, which proves the optimum."""
+    train = logistic_rows(spark, tables_dir).where("split = 'train'")
+    return logistic.coefficient_slopes(logistic_model(spark, tables_dir, mode), train)
+
+
+def failure_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The failure model refitted before each quarter and measured on it."""
+    rows = prepared_revisions(spark, tables_dir).filter(F.col(features.TARGET).isin(0, 1))
+    sets = features.feature_sets()
+    return backtest.backtest_by_quarter(rows, *[features.usable_features(rows.columns, sets[s]) for s in ("numeric", "categorical")])
+
+
 def logistic_coefficients(spark: SparkSession, tables_dir: str, mode: str = "full") -> DataFrame:
     return logistic.coefficient_ranking(logistic_model(spark, tables_dir, mode).coefficients(spark))

@@ -12,7 +12,7 @@ from spendrisk.operators import analytics, evaluation, features, linear, logisti
 from spendrisk.plans import model_jobs
 from spendrisk.session import checkpoint_dir, output_dir
 from spendrisk.sources.runs import load_run, save_run
-from spendrisk.sources.tables import read_scored_forecasts
+from spendrisk.sources.tables import read_scored_forecasts, write_csv
 
 
 def pca_analysis_run(spark: SparkSession, tables_dir: str, n_components: float | int = 0.95, mode: str = "full",
@@ -65,7 +65,7 @@ def pca_linear_workflow_run(spark: SparkSession, tables_dir: str, target: str =
         "scores": pca.scores(prepared, fit, target=target),
         "selected_factor": pca.factor_table(spark, chosen),
         "metrics": metrics,
-        "predictions": scored,
+        "predictions": linear.score_linear(rows, line, threshold, with_factor=True),
     }, {"target": target, "n_components": n_components, "train_frac": fraction, "threshold": threshold,
         "factor": chosen.feature, "component": chosen.component, "dropped_features": fit.dropped})
     return spark.read.parquet(os.path.join(out, "metrics"))
@@ -80,6 +80,35 @@ def reload_run(spark: SparkSession, tables_dir: str, run_path: str | None = None
     return load_run(spark, run_path).metrics
 
 
+def linear_report_run(spark: SparkSession, tables_dir: str, run_path: str | None = None, output_path: str | None = None) -> DataFrame:
+    """The report on a saved workflow run, from its tables alone.
+
+    Writes ``distributions`` of predictions and residuals, the twelve largest ``loadings`` of the selected
+    component, ``points`` with factor and prediction of each test row, ``boxes`` with the predictions per
+    target value and, for a binary target, ``calibration`` by decile. Returns the distributions.
+    Without a folder, the workflow is run once first.
+    """
+    if run_path is None:
+        run_path = output_dir(spark, "pca_linear_run")
+        pca_linear_workflow_run(spark, tables_dir, output_path=run_path)
+    run = load_run(spark, run_path)
+    tested, chosen = run.tables["predictions"], run.tables["selected_factor"].first()
+    scores = tested.select(F.col("prediction").alias("p"), "y")
+    measures = {"prediction": "y", "residual": None}
+    report = {
+        "distributions": evaluation.histograms(tested, measures),
+        "loadings": pca.top_loadings(run.tables["loadings"].where(F.col("component") == chosen.component), 12),
+        "points": tested.select("event_id", "forecast_version_date", F.lit(chosen.feature).alias("factor"), "factor_value", "prediction", "y"),
+        "boxes": evaluation.box_summary(scores),
+    }
+    if run.metrics.first().binary_target:
+        report["calibration"] = evaluation.calibration(evaluation.valid_scores(scores))
+    out = output_path or output_dir(spark, "linear_report")
+    for name, table in report.items():
+        table.write.parquet(os.path.join(out, name))
+    return spark.read.parquet(os.path.join(out, "distributions"))
+
+
 def logistic_failure_model_run(spark: SparkSession, tables_dir: str, mode: str = "full", fraction: float = 0.8,
                                threshold: float = 0.5, output_path: str | None = None) -> DataFrame:
     """Fit on earlier events, score later ones, evaluate and export everything."""
@@ -87,7 +116,7 @@ def logistic_failure_model_run(spark: SparkSession, tables_dir: str, mode: str =
     model = model_jobs.logistic_model(spark, tables_dir, mode, fraction)
     rows = model_jobs.logistic_rows(spark, tables_dir, fraction)
     scored = model_jobs.logistic_scored_rows(spark, tables_dir, mode, threshold, fraction)
-    scored.write.option("header", True).csv(os.path.join(out, "scored_test_rows"))
+    write_csv(scored, os.path.join(out, "scored_test_rows"))
     valid = evaluation.valid_scores(scored, "predicted_failure_probability", features.TARGET)
     evaluation.classification_report(valid, threshold).write.parquet(
         os.path.join(out, "classification_report"))

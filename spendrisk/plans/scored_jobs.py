@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendrisk.operators import alerts, analytics, evaluation, trends
 from spendrisk.session import output_dir
-from spendrisk.sources.tables import read_scored_forecasts
+from spendrisk.sources.tables import read_scored_forecasts, write_csv
 
 FLAGGED_COLUMNS = ["programme_id", "supplier_id", "commodity", "forecast_period", "revision_number",
                    "forecast_spend", "p", "y", "predicted_failure_flag"]
@@ -93,7 +93,7 @@ def threshold_scored(spark: SparkSession, tables_dir: str, threshold: float = 0.
     """Flag rows with a usable score and export them as CSV with a header."""
     flagged = analytics.threshold_scored(scored(spark, tables_dir), threshold).select(*FLAGGED_COLUMNS)
     path = export_path or output_dir(spark, "threshold_scored")
-    flagged.write.option("header", True).csv(path)
+    write_csv(flagged, path)
     return flagged
 
 

@@ -51,6 +51,11 @@ def read_model_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 MISSING_MARKERS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None"]
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """``df`` as CSV with a header, with text as it is: quotes doubled and spaces at its ends kept."""
+    df.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV export with a header, every column as text, so that periods
     such as ``2025-01`` and markers such as ``NA`` are not guessed at. Column names

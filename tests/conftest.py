@@ -4,15 +4,9 @@ import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from data import tables
 
-
-def tables(scale: str) -> str:
-    return os.path.join(data_root(), scale)
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
 @pytest.fixture(scope="session")
@@ -33,4 +27,4 @@ def sf001():
 
 @pytest.fixture(scope="session")
 def odd():
-    return os.path.join(data_root(), "odd")
+    return tables("odd")

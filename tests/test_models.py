@@ -103,7 +103,7 @@ def test_logistic_matches_newton(spark):
     rows = [(None if np.isnan(a) else float(a), float(b), str(k) if i % 17 else None, int(t))
             for i, (a, b, k, t) in enumerate(zip(x1_obs, x2, cat, y))]
     df = spark.createDataFrame(rows, "x1 double, x2 double, k string, forecast_failed_flag int")
-    model = logistic.fit_logistic(df, df, ["x1", "x2"], ["k"], tol=1e-12)
+    model = logistic.fit_logistic(df, ["x1", "x2"], ["k"])
     coefs = {r["feature"]: r["coefficient"] for r in model.coefficients(spark).collect()}
 
     x1f = np.where(np.isnan(x1_obs), np.nanmedian(x1_obs), x1_obs)

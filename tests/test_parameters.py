@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from data import tables
 from spendrisk.operators import logistic, recommendations
 from spendrisk.plans import model_jobs, runs
 from spendrisk.streaming import monthly, revisions
@@ -12,8 +13,6 @@ from spendrisk.streaming import monthly, revisions
 
 @pytest.fixture(scope="module")
 def small():
-    from conftest import tables
-
     return tables("sf0.001")
 
 
@@ -45,7 +44,7 @@ def test_run_scores_the_rows_it_reports(spark, small, tmp_path):
 def test_fit_that_does_not_converge_is_an_error(spark, small):
     rows = model_jobs.logistic_rows(spark, small).filter("split = 'train'")
     with pytest.raises(RuntimeError, match="converged"):
-        logistic.fit_logistic(rows, rows, ["forecast_spend", "po_count"], [], max_iter=1)
+        logistic.fit_logistic(rows, ["forecast_spend", "po_count"], [], max_iter=1)
 
 
 def test_folder_tables_and_new_files(spark, small, tmp_path):

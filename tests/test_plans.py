@@ -15,9 +15,9 @@ def plan_text(df) -> str:
 
 
 @pytest.mark.parametrize("job", [scored_jobs.roc_curve, scored_jobs.dimension_risk, scored_jobs.programme_alerts,
-                                 scored_jobs.box_summary, assessment_jobs.director_assessment,
-                                 assessment_jobs.recommendations])
+                                 scored_jobs.box_summary, assessment_jobs.director_assessment])
 def test_no_python_in_plans(spark, sf001, job):
+    # Replies are left out: Spark's JSON functions rewrite numbers (12.50 as 12.5), so a Python parser keeps their text.
     text = plan_text(job(spark, sf001))
     assert not any(node in text for node in PYTHON_NODES)
 

@@ -5,6 +5,7 @@ import importlib
 import pytest
 
 from compare import assert_same, duck, rows_of_duck, rows_of_spark
+from data import tables
 from spendrisk.operators import reference_sql, reference_sql_names
 
 JOB_MODULES = ["spendrisk.plans.scored_jobs", "spendrisk.plans.model_jobs", "spendrisk.plans.assessment_jobs",
@@ -22,10 +23,7 @@ def job(name):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_matches_reference_sql(spark, name, scale):
-    from conftest import data_root
-    import os
-
-    tables_dir = os.path.join(data_root(), scale)
+    tables_dir = tables(scale)
     df = job(name)(spark, tables_dir)
     con = duck(tables_dir)
     expected = rows_of_duck(con, reference_sql(name))
