@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 GROUPS = 16
 
 
-def sum_arrays(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], whole: bool = False) -> np.ndarray | None:
+def sum_arrays(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], whole: bool = False, tasks: int | None = None) -> np.ndarray | None:
     """What ``measure`` finds in each batch of rows, summed place by place; ``None`` without rows.
 
-    Each task adds up its own batches, ``GROUPS`` tasks the results, and the driver theirs. With
-    ``whole``, values are integers of up to 38 digits, which are added exactly.
+    Each task adds up its own batches, ``GROUPS`` tasks the results, and the driver theirs. If ``rows`` are
+    known to have no more ``tasks`` than that, their results go to the driver at once. With ``whole``,
+    values are integers of up to 38 digits, which are added exactly.
     """
     value = pa.decimal128(38, 0) if whole else pa.float64()
     schema = pa.schema([("part", pa.int32()), ("sums", pa.list_(value))])
@@ -35,6 +36,8 @@ def sum_arrays(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray],
         return total((np.array(s.as_py(), kind) for s in table.column("sums")), table.column("part")[0].as_py())
 
     names = f"part int, sums array<{'decimal(38,0)' if whole else 'double'}>"
-    joined = rows.mapInArrow(run, names).groupBy("part").applyInArrow(join, names).toArrow()
-    parts = [np.array(s.as_py(), kind) for s in joined.column("sums")]
+    found = rows.mapInArrow(run, names)
+    if tasks is None or tasks > GROUPS:
+        found = found.groupBy("part").applyInArrow(join, names)
+    parts = [np.array(s.as_py(), kind) for s in found.toArrow().column("sums")]
     return sum(parts[1:], parts[0]) if parts else None
