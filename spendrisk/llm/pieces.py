@@ -27,12 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendrisk.llm.tables import map_texts, read_table
-from spendrisk.llm.tokens import Remembered, Texts, find_units, mix, spread
+from spendrisk.llm.tokens import Remembered, Texts, find_units, mix, prefix_hash, span_hash, spread
 
 MODEL_FILE = "piece_bpe_32k.model"
 # Below 1 the draws are more even, above 1 closer to the most likely segmentation.
 SHARPNESS = 1.0
 SEED = 29
+# Bytes of words whose lattices are built together.
+BUILD_BYTES = 1 << 18
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -74,6 +76,27 @@ class Vocabulary:
         self.longest = max(map(len, self.pieces))
         lengths = np.array([len(t) for t in self.text])
         self.flat, self.length, self.first = np.frombuffer(b"".join(self.text), np.uint8), lengths, np.cumsum(lengths) - lengths
+        # The same pieces by their hashes, and a quick test for most strings that are none.
+        ids = np.array([i for i, _ in self.pieces.values()])
+        hashes = span_hash(prefix_hash(self.flat), self.first[ids], self.first[ids] + lengths[ids])
+        order = np.argsort(hashes)
+        self.hashes, self.ids, self.chances = hashes[order], ids[order], chance[ids[order]]
+        self.maybe = np.zeros(1 << 22, bool)
+        self.maybe[hashes & np.uint64(len(self.maybe) - 1)] = True
+
+    def find_pieces(self, data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Start, length, id and chance of every piece in ``data`` that fits into the ``room`` from its start on."""
+        prefix, start, found = prefix_hash(data), np.arange(len(data)), []
+        for length in range(1, min(self.longest, int(room.max(initial=0))) + 1):
+            start = start[room[start] >= length]
+            hashes = span_hash(prefix, start, start + length)
+            able = self.maybe[hashes & np.uint64(len(self.maybe) - 1)]
+            at, hashes = start[able], hashes[able]
+            place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            same = self.hashes[place] == hashes
+            found.append((at[same], np.full(int(same.sum()), length), place[same]))
+        at, length, place = (np.concatenate(c) for c in zip(*found, strict=True))
+        return at, length, self.ids[place], self.chances[place]
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         return self.flat[spread(self.first[ids], self.length[ids])]
@@ -88,11 +111,11 @@ class Lattices:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.remembered = Remembered(self.build, self.forget)
+        self.remembered = Remembered(self.build, self.forget, lambda: self.reach.nbytes + self.back.nbytes + self.piece.nbytes)
         self.forget()
 
     def forget(self) -> None:
-        self.reach, self.back, self.piece = np.zeros(0), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.reach, self.back, self.piece = np.zeros(0), np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.nodes = 0
 
     def find_paths(self, word: bytes) -> tuple[list[float], list[list]]:
@@ -132,31 +155,79 @@ class Lattices:
                 into[j].append((weight, i, found))
         return total, into
 
+    def connect(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``reach``, ``back`` and ``piece`` of the edges of many short words at once, with nodes from 0 on."""
+        vocabulary, data = self.vocabulary, np.frombuffer(b"".join(words), np.uint8)
+        size = np.array([len(w) for w in words])
+        word = np.repeat(np.arange(len(words)), size)
+        first = np.cumsum(size) - size
+        start, length, piece, chance = vocabulary.find_pieces(data, (first + size)[word] - np.arange(len(data)))
+        # The bytes of a character that is no piece lead from one to the next.
+        whole = np.zeros(len(data), bool)
+        whole[start[length == 1 + (data >= 0xC0).astype(int)[start] + (data >= 0xE0)[start] + (data >= 0xF0)[start]]] = True
+        single = np.flatnonzero(~whole | (data & 0xC0 == 0x80))
+        start, length = np.append(start, single), np.append(length, np.ones(len(single), np.int64))
+        piece = np.append(piece, np.array(vocabulary.byte_ids)[data[single]])
+        chance = np.append(chance, np.full(len(single), vocabulary.byte_chance))
+        # Every word has a node more than bytes. Sums grow from left to right in all words alike.
+        step = start - first[word[start]] + length
+        back, node = start + word[start], start + word[start] + length
+        order = np.lexsort((start, node, step))
+        step, back, node, piece, chance = (x[order] for x in (step, back, node, piece, chance))
+        total, weight = np.zeros(len(data) + len(words)), np.zeros(len(node))
+        total[first + np.arange(len(words))] = 1
+        opens = np.flatnonzero(np.diff(node, prepend=-1))
+        edges = np.searchsorted(step, np.arange(1, int(size.max()) + 2))
+        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+            weight[a:b] = total[back[a:b]] * chance[a:b]
+            inside = opens[np.searchsorted(opens, a) : np.searchsorted(opens, b)]
+            if len(inside):
+                total[node[inside]] = np.add.reduceat(weight[a:b], inside - a)
+        real = weight > 0
+        back, node, piece, weight = back[real], node[real], piece[real], weight[real]
+        share = weight / total[node]
+        opens = np.flatnonzero(np.diff(node, prepend=-1))
+        count = np.diff(opens, append=len(node))
+        for k in range(1, int(count.max(initial=0))):
+            at = opens[count > k] + k
+            share[at] += share[at - 1]
+        share[opens + count - 1] = 1
+        begins = first + np.arange(len(words))
+        nowhere = np.full(len(words), -1)
+        return np.append(node + share, begins + 1.0), np.append(back, nowhere), np.append(piece, nowhere)
+
+    def connect_long(self, word: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for a word whose probabilities may need logarithms."""
+        reach, back, piece = [1.0], [-1], [-1]
+        total, into = self.find_paths(word)
+        for j in range(1, len(word) + 1):
+            part = 0.0
+            for weight, i, found in into[j]:
+                part += weight
+                reach.append(j + part / total[j])
+                back.append(i)
+                piece.append(found)
+        return np.array(reach), np.array(back), np.array(piece)
+
     def build(self, words: list[bytes]) -> np.ndarray:
-        reach, back, piece, ends = [], [], [], []
-        node = self.nodes
-        for word in words:
-            size = len(word)
-            total, into = self.find_paths(word)
-            for j in range(1, size + 1):
-                part, whole = 0.0, total[j]
-                for weight, i, found in into[j]:
-                    part += weight
-                    reach.append(node + j + part / whole)
-                    back.append(node + i)
-                    piece.append(found)
-            ends.append(node + size)
-            reach.append(node + 1.0)  # the start leads nowhere
-            back.append(-1)
-            piece.append(-1)
-            node += size + 1
-        reach = np.array(reach)
-        order = np.argsort(reach, kind="stable")
-        self.reach = np.concatenate([self.reach, reach[order]])
-        self.back = np.concatenate([self.back, np.array(back, np.int64)[order]])
-        self.piece = np.concatenate([self.piece, np.array(piece, np.int64)[order]])
-        self.nodes = node
-        return np.array(ends, np.int64)
+        """Adds the lattices of ``words``; returns their last nodes."""
+        size = np.array([len(w) for w in words])
+        long = size * self.vocabulary.lowest < -600
+        groups = [[i] for i in np.flatnonzero(long).tolist()]
+        short = np.flatnonzero(~long)
+        cut = np.cumsum(size[short]) // BUILD_BYTES
+        groups += [g.tolist() for g in np.split(short, np.flatnonzero(np.diff(cut)) + 1) if len(g)]
+        ends, parts = np.zeros(len(words), np.int64), [(self.reach, self.back, self.piece)]
+        for group in groups:
+            reach, back, piece = self.connect_long(words[group[0]]) if long[group[0]] else self.connect([words[i] for i in group])
+            order = np.argsort(reach, kind="stable")
+            back = np.where(back < 0, -1, back + self.nodes)
+            parts.append((reach[order] + self.nodes, back[order].astype(np.int32), piece[order].astype(np.int32)))
+            after = np.cumsum(size[group] + 1)
+            ends[group] = self.nodes + after - 1
+            self.nodes += int(after[-1])
+        self.reach, self.back, self.piece = (np.concatenate(c) for c in zip(*parts, strict=True))
+        return ends
 
     def sample(self, texts: Texts, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pieces of all texts in one array, and the bounds of each text's part."""

@@ -178,14 +178,14 @@ def find_units(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Remembered:
-    """Values of distinct strings, built once each and forgotten when too many.
+    """Values of distinct strings, built once each and forgotten when they take too much memory.
 
     ``build`` takes new strings as bytes and returns an array with one value each;
-    ``forget`` is called when all values go.
+    ``forget`` is called when all values go, and ``held`` tells how many bytes stand behind them.
     """
 
-    def __init__(self, build: Callable[[list[bytes]], np.ndarray], forget: Callable[[], None], limit: int = 400_000):
-        self.build, self.forget, self.limit = build, forget, limit
+    def __init__(self, build: Callable[[list[bytes]], np.ndarray], forget: Callable[[], None], held: Callable[[], int], limit: int = 48 << 20):
+        self.build, self.forget, self.held, self.limit = build, forget, held, limit
         self.known = np.zeros(0, np.uint64)
         self.values = np.zeros(0, np.int64)
 
@@ -193,7 +193,7 @@ class Remembered:
         inverse, hashes = pd.factorize(span_hash(prefix_hash(data), start, end))
         first = np.zeros(len(hashes), np.int64)
         first[inverse[::-1]] = np.arange(len(inverse))[::-1]
-        if len(self.known) > self.limit:
+        if self.known.nbytes + self.values.nbytes + self.held() > self.limit:
             self.forget()
             self.known, self.values = self.known[:0], self.values[:0]
         new = np.isin(hashes, self.known, assume_unique=True, invert=True)

@@ -56,7 +56,7 @@ class Encoder:
         table = {base64.b64decode(token): int(rank) for token, rank in parts}
         self.filler = len(table)
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
-        self.remembered = Remembered(self.build, self.forget)
+        self.remembered = Remembered(self.build, self.forget, lambda: self.ids.nbytes + self.bounds.nbytes)
         self.forget()
 
     def forget(self) -> None:

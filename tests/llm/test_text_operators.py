@@ -177,6 +177,31 @@ def test_pieces_decode_to_the_text(docs, texts):
     assert again == {r.doc.doc_id: r.pieces for r in encoded.collect()}
 
 
+def test_draws_follow_the_chances_of_all_segmentations():
+    vocabulary = pieces.Vocabulary(pieces.read_model(), 1.0)
+    lattices, draws = pieces.Lattices(vocabulary), 20_000
+
+    def cuts(word, at=0):
+        """Every way to write the rest of a word in pieces, with its chance."""
+        if at == len(word):
+            yield (), 1.0
+        for end in range(at + 1, len(word) + 1):
+            found = vocabulary.pieces.get(word[at:end])
+            if found:
+                yield from (((found[0], *rest), found[1] * chance) for rest, chance in cuts(word, end))
+
+    for word in (b"then", b" inner", b"theth"):
+        ways = dict(cuts(word))
+        texts = Texts(np.tile(np.frombuffer(word, np.uint8), draws), np.arange(draws + 1) * len(word))
+        ids, bounds = lattices.sample(texts, np.arange(draws, dtype=np.uint64))
+        seen = Counter(tuple(ids[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:], strict=True))
+        assert seen.keys() <= ways.keys() and len(ways) > 3
+        whole = sum(ways.values())
+        for way, chance in ways.items():
+            expected = draws * chance / whole
+            assert abs(seen[way] - expected) <= 5 * expected**0.5 + 1
+
+
 def test_pieces_of_very_long_words():
     lattices = pieces.Lattices(pieces.Vocabulary(pieces.read_model(), 1.0))
     # Made up: long runs of digits, of characters outside the vocabulary, and a word that goes on past 96 bytes.
