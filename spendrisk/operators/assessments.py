@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendrisk.functions.columns import valid_period
 from spendrisk.functions.ordering import _null_safe_join
 from spendrisk.operators import alerts, analytics, trends
 
@@ -110,7 +111,7 @@ def controls_assessment(rows: DataFrame, first_driver: str | None = None) -> Dat
 
 
 def scope_extremes(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per scope: best contract type, riskiest profile, commodity and supplier by mean risk."""
+    """Per scope: best and worst contract type, riskiest profile, commodity and supplier, each with its mean risk."""
     named = {"contract_type": F.lit("Unknown"), "supplier_profile": F.lit("Unknown"), "commodity": F.lit("Unknown"),
              "supplier_id": F.lit(None).cast("string")}
     pairs = F.array(*[F.struct(F.lit(c).alias("dimension"), F.coalesce(F.col(c), missing).alias("category"))
@@ -122,13 +123,15 @@ def scope_extremes(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     listed = (F.col("dimension") == "contract_type") & (F.col("rank") <= analytics.DEFAULT_DIMENSION_TOP)
 
     def riskiest(dimension: str) -> Column:
-        return F.max(F.when((F.col("dimension") == dimension) & (F.col("rank") == 1), F.col("category")))
+        return F.max(F.when((F.col("dimension") == dimension) & (F.col("rank") == 1), F.struct("mean_p", "category")))
 
-    return ranked.groupBy(*by).agg(
-        F.min(F.when(listed, F.struct("mean_p", "category")))["category"].alias("best_contract"),
-        riskiest("supplier_profile").alias("riskiest_profile"), riskiest("commodity").alias("riskiest_commodity"),
-        riskiest("supplier_id").alias("riskiest_supplier"),
-    )
+    found = {
+        "best_contract": F.min(F.when(listed, F.struct("mean_p", "category"))), "worst_contract": riskiest("contract_type"),
+        "riskiest_profile": riskiest("supplier_profile"), "riskiest_commodity": riskiest("commodity"),
+        "riskiest_supplier": riskiest("supplier_id"),
+    }
+    columns = [c for name, struct in found.items() for c in (struct["category"].alias(name), struct["mean_p"].alias(f"{name}_mean_p"))]
+    return ranked.groupBy(*by).agg(*columns)
 
 
 def scope_assessments(view: DataFrame, by: Sequence[str] = ("programme_id",)) -> DataFrame:
@@ -182,8 +185,7 @@ def director_assessment(rows: DataFrame, by: Sequence[str] = ("programme_id",))
     alert = alert_summary(rows, by)
     monthly = trends.monthly_means(rows, "forecast_period", by)
     trend = trends.trend_from_months(monthly, by, min_months=3).select(*by, F.col("direction").alias("trend"))
-    periods = rows.withColumn("__period", F.when(F.col("forecast_period").rlike(r"^\d{4}-(0[1-9]|1[0-2])$"),
-                                                 F.col("forecast_period")))
+    periods = rows.withColumn("__period", valid_period("forecast_period"))
     per_period = periods.filter(F.col("__period").isNotNull()).groupBy(*by, "__period").agg(F.avg("p").alias("pm"))
     outlook = per_period.groupBy(*by).agg(F.max_by("pm", "__period").alias("next_period_mean_p"))
     out = _null_safe_join(_null_safe_join(_null_safe_join(kpis, alert, by), _left(trend, kpis, by), by),

@@ -1,19 +1,20 @@
 """Fitted preprocessing statistics: medians, modes, scaling and category vocabularies.
 
-Fitting runs as distributed aggregates; only per-feature statistics (a few
-numbers per feature, or one vocabulary per categorical feature) come back to
-the Spark driver, where they become column expressions for scoring.
+Fitting runs as distributed aggregates; only a few numbers per feature come back to
+the Spark driver, where they become column expressions for scoring. Categories stay
+in a table, which is joined to rows that are encoded.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendrisk.functions.columns import nan_to_null
+from spendrisk.functions.ordering import global_positions
 
 SKETCH_ACCURACY = 10000
 # Share of the values that a bracket takes in on either side of the middle; ten times the sketch's error.
@@ -170,38 +171,33 @@ def fit_modes(df: DataFrame, features: Sequence[str]) -> ModeFit:
     return ModeFit(features, {f: modes.get(f) for f in features}, {f: rows.get(f, 0) for f in features})
 
 
-@dataclass
-class Vocabulary:
-    features: list[str]
-    categories: dict[str, list[str]] = field(default_factory=dict)
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        rows = [(f, c, i, indicator_name(f, c)) for f in self.features
-                for i, c in enumerate(self.categories.get(f, []), start=1)]
-        return spark.createDataFrame(rows, "feature string, category string, slot int, indicator string")
-
-    @property
-    def size(self) -> int:
-        return sum(len(v) for v in self.categories.values())
-
-
 def indicator_name(feature: str, category: str) -> str:
     return f"cat__{feature}_{category}"
 
 
-def fit_vocabulary(df: DataFrame, modes: ModeFit) -> Vocabulary:
-    """Distinct mode-filled values per feature, in code-point order.
+def category_dictionary(df: DataFrame, modes: ModeFit) -> DataFrame:
+    """``feature, category, slot, indicator``: the distinct mode-filled values, numbered per feature in code-point order.
 
-    The vocabulary is the model's input width, so it is collected once; its
-    size is the number of categories, not of rows.
+    The dictionary grows with the categories, suppliers among them, so it is numbered in parallel and
+    stays a table: all values are put in one order, and a feature's slots start after those of the ones before.
     """
-    feats = modes.features
-    if not feats:
-        return Vocabulary([])
-    filled = df.select(*[modes.filled(f).alias(f) for f in feats])
-    counts = category_counts(filled, feats)
-    cats: dict[str, list[str]] = {f: [] for f in feats}
-    for r in counts.select("feature", "category").collect():
-        cats[r["feature"]].append(r["category"])
-    # Python orders text by code point, the order the slots are numbered in.
-    return Vocabulary(feats, {f: sorted(v) for f, v in cats.items()})
+    if not modes.features:
+        return df.sparkSession.createDataFrame([], "feature string, category string, slot int, indicator string")
+    filled = df.select(*[modes.filled(f).alias(f) for f in modes.features])
+    values = category_counts(filled, modes.features).select("feature", "category")
+    placed, _ = global_positions(values, [F.col("feature"), F.col("category")])
+    before = placed.groupBy("feature").agg((F.min("position") - 1).alias("before"))
+    indicator = F.concat(F.lit("cat__"), "feature", F.lit("_"), "category")
+    # One row per feature.
+    return placed.join(F.broadcast(before), "feature").select(
+        "feature", "category", (F.col("position") - F.col("before")).cast("int").alias("slot"), indicator.alias("indicator"))
+
+
+def encode_categories(df: DataFrame, modes: ModeFit, dictionary: DataFrame, name: str = "slots") -> DataFrame:
+    """``df`` with the slot of each feature's mode-filled value as an array; unknown values have null."""
+    taken = []
+    for i, f in enumerate(modes.features):
+        slots = dictionary.where(F.col("feature") == f).select(F.col("category").alias("__category"), F.col("slot").alias(f"__slot{i}"))
+        df = df.join(slots, modes.filled(f) == F.col("__category"), "left").drop("__category")
+        taken.append(f"__slot{i}")
+    return df.withColumn(name, F.array(*taken)).drop(*taken)

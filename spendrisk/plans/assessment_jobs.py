@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendrisk.operators import analytics, assessments, context
 from spendrisk.operators import recommendations as recs
-from spendrisk.plans import scored_jobs
+from spendrisk.plans import runs, scored_jobs
+from spendrisk.session import output_dir
+from spendrisk.sources.runs import load_run
 from spendrisk.sources.tables import read_model_replies
 
 
@@ -37,7 +39,13 @@ def recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recs.recommendations(read_model_replies(spark, tables_dir))
 
 
-def role_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+def role_context(spark: SparkSession, tables_dir: str, run_path: str | None = None) -> DataFrame:
     """Per role and scope (each programme and the portfolio), the named facts a
-    role is briefed on as key/value pairs, and the same facts as one text block."""
-    return context.role_context(scored_jobs.scored(spark, tables_dir))
+    role is briefed on as key/value pairs, and the same facts as one text block.
+
+    The model's facts come from the workflow run saved in ``run_path``; without one, it is run first.
+    """
+    if run_path is None:
+        run_path = output_dir(spark, "pca_linear_run")
+        runs.pca_linear_workflow_run(spark, tables_dir, output_path=run_path)
+    return context.role_context(scored_jobs.scored(spark, tables_dir), context.model_facts(load_run(spark, run_path)))

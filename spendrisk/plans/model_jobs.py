@@ -194,7 +194,7 @@ def impute_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = _training_events(spark, tables_dir)
-    return preprocess.fit_vocabulary(train, mode_fit(spark, tables_dir)).table(spark)
+    return preprocess.category_dictionary(train, mode_fit(spark, tables_dir))
 
 
 # --- PCA ------------------------------------------------------------------------

@@ -67,8 +67,8 @@ def test_mode_ties_and_unseen_categories(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",)], "k string")
     modes = preprocess.fit_modes(df, ["k"])
     assert modes.modes["k"] == "a"
-    vocab = preprocess.fit_vocabulary(df, modes)
-    assert vocab.categories["k"] == ["a", "b", "c"]
+    slots = preprocess.category_dictionary(df, modes).orderBy("slot").collect()
+    assert [(r.slot, r.category) for r in slots] == [(1, "a"), (2, "b"), (3, "c")]
     scored = spark.createDataFrame([(None,), ("z",)], "k string").select(modes.filled("k").alias("k")).collect()
     assert [r["k"] for r in scored] == ["a", "z"]
 
