@@ -34,7 +34,8 @@ HISTORY_SIZE = 512
 # What the marks around a turn count for, in the unit of the turn sizes.
 MARKS_SIZE = 3
 
-TURN = re.compile(r"<\|>|<\|((?:[^\\<|>]|\\.)*)\|>((?:[^\\<]|\\.)*)<\|end\|>", re.DOTALL)
+# Nothing that matched is tried again (``*+``), so very long turns need no memory for each character.
+TURN = re.compile(r"<\|>|<\|([^\\<|>]*+(?:\\.[^\\<|>]*+)*+)\|>([^\\<]*+(?:\\.[^\\<]*+)*+)<\|end\|>", re.DOTALL)
 
 
 def escape(text: str) -> str:
@@ -46,7 +47,8 @@ def head(role: str) -> str:
 
 
 def unescape(text: str) -> str:
-    return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
+    # Two backslashes in a row are always one that was escaped, as no other escape ends in one.
+    return "\\".join(part.replace("\\", "") for part in text.split("\\\\"))
 
 
 class _Window:

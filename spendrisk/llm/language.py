@@ -13,7 +13,9 @@ The last two need no table of countries or codes; a declaration that a site puts
 on every page, whatever its language, counts for little.
 
 Defined cases: a null page has no text and a null address no host, so the rest of
-the evidence decides; ties go to the language first in the alphabet.
+the evidence decides, in the end how common each language is; ties go to the language first in
+the alphabet; if the documents know one language alone, all pages have it, and if they know none,
+language and probability are null.
 """
 
 from __future__ import annotations
@@ -76,7 +78,7 @@ def fit_text_model(docs: DataFrame, limit: int = FIT_DOCUMENTS) -> tuple[list[st
     counts: dict[str, np.ndarray] = {}
     for lang, part in sample.mapInArrow(count, "lang string, counts binary").collect():
         counts[lang] = counts.get(lang, 0) + np.frombuffer(part, np.int64)
-    table = np.array([counts[lang] + 0.5 for lang in sorted(counts)])
+    table = np.array([counts[lang] + 0.5 for lang in sorted(counts)]).reshape(-1, BINS)
     return sorted(counts), np.log(table / table.sum(axis=1, keepdims=True))
 
 
@@ -108,8 +110,6 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     """
     checkpoint_dir(pages.sparkSession)
     langs, model = fit_text_model(docs)
-    if len(langs) < 2:
-        raise ValueError("documents of two languages at least are needed")
     each = range(len(langs))
     names = F.array(*[F.lit(x) for x in langs])
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://([^/:?#]*)", 1))
@@ -119,6 +119,9 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
         host.alias("host"),
         F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), DECLARED, 1)).alias("declared"),
     )
+    if len(langs) < 2:
+        only = F.lit(langs[0] if langs else None).cast("string")
+        return facts.select("page_id", only.alias("lang"), F.lit(1.0 if langs else None).cast("double").alias("probability"), only.alias("text_lang"), "declared", "host")
     read = text_evidence(facts, F.regexp_replace("html", HIDDEN, " "), model, ("page_id", "host", "declared"))
     told = read.select("doc.*", *[F.col("evidence")[i].alias(f"e{i}") for i in each])
     told = told.select("*", *[c.alias(f"p{i}") for i, c in enumerate(_chances([F.col(f"e{i}") for i in each]))])
@@ -145,7 +148,9 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
         above = (F.col(f"domain{i}") - F.col(f"p{i}") + PRIOR_PAGES * share[i]) / (F.col("domain_pages") - 1 + PRIOR_PAGES)
         prior = (F.col(f"host{i}") - F.col(f"p{i}") + PRIOR_PAGES * above) / (F.col("host_pages") - 1 + PRIOR_PAGES)
         declared = F.when(F.col("declared") == "", 0.0).otherwise(given("declared", i))
-        evidence.append(F.col(f"e{i}") + F.log(F.greatest(prior, F.lit(1e-9))) + declared + given("suffix", i))
+        # Pages without an address have nothing in common but that.
+        address = F.when(F.col("host") == "", float(np.log(share[i]))).otherwise(F.log(F.greatest(prior, F.lit(1e-9))) + given("suffix", i))
+        evidence.append(F.col(f"e{i}") + declared + address)
     fused = fused.withColumn("chances", F.array(*_chances(evidence))).withColumn("texts", F.array(*[F.col(f"p{i}") for i in each]))
     best = lambda column: F.element_at(names, F.array_position(column, F.array_max(column)).cast("int"))
     return fused.select(

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -78,3 +79,26 @@ def test_languages_of_held_out_documents(spark, sf001):
     told = language.identify_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), docs)
     assert {r.page_id: r.lang for r in told.collect()}[98] == "de"
     assert told.count() == len(pages)
+
+
+def test_pages_with_little_or_nothing_to_go_by(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    # Made-up pages: thirty in German without an address, twenty in English with one, and one that tells nothing.
+    texts = {lang: [r.text for r in docs.where(F.col("lang") == lang).limit(n).collect()] for lang, n in (("de", 30), ("en", 20))}
+    pages = [(i, None, f"<p>{t}</p>") for i, t in enumerate(texts["de"])]
+    pages += [(50 + i, f"https://example.org/{i}", f"<p>{t}</p>") for i, t in enumerate(texts["en"])] + [(99, None, None)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    told = {r.page_id: r for r in language.identify_languages(df, docs).collect()}
+    assert len(told) == 51 and told[99].lang == "de" and told[99].probability < 0.7
+    assert {told[i].lang for i in range(30)} == {"de"} and {told[50 + i].lang for i in range(20)} == {"en"}
+    for known, expected in ((docs.where("lang = 'fr'"), ("fr", 1.0)), (docs.where("false"), (None, None))):
+        assert {(r.lang, r.probability) for r in language.identify_languages(df, known).collect()} == {expected}
+    assert language.identify_languages(df.where("false"), docs).count() == 0
+
+
+def test_a_very_long_turn_reads_back():
+    text = "word \\<| " * 300_000
+    window = f"<|><|user|>{chat.escape(text)}<|end|>"
+    tracemalloc.start()
+    assert list(chat.read_turns(window)) == [("user", text)]
+    assert tracemalloc.get_traced_memory()[1] < 20 * len(text)
