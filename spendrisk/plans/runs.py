@@ -156,7 +156,9 @@ def score_upload(spark: SparkSession, tables_dir: str, upload: DataFrame, thresh
         for c in model.numeric + model.categorical:
             if c not in upload.columns:
                 upload = upload.withColumn(c, F.lit(None).cast("string" if c in model.categorical else "double"))
-        upload = model.probabilities(upload.drop(analytics.SCORE))
+        # Written once, as scoring joins a table for every categorical feature.
+        checkpoint_dir(spark)
+        upload = model.probabilities(upload.drop(analytics.SCORE).checkpoint())
         source = "model"
     rows = analytics.usable(analytics.scored_view(upload))
     return rows.withColumn("predicted_failure_flag", (F.col("p") >= threshold).cast("int")).withColumn(
