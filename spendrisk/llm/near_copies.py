@@ -5,8 +5,10 @@ No link is lost, and no two documents are compared without need:
 1. Documents where over a quarter of the shingles occur nowhere else cannot be
    similar to any other. They are set aside.
 2. Of documents with equal sets one stands for all.
-3. Shingles are in order of their hashes. Two similar sets share one among the first
-   quarter of each, so only documents that share one there can be linked.
+3. Shingles are put in one order for all: those of a single set first, those of over
+   ``FREQUENT`` sets last. Two similar sets share one among the first quarter of each,
+   so only documents that share one there can be linked. Passages that many documents
+   have in common come last and bring hardly any of them together.
 4. Of those that share one, each is compared with a common hub. That joins large
    groups of near copies with one comparison for each document.
 5. What is not joined yet meets in tiles, by shingle and band of sizes. Sizes, the
@@ -39,6 +41,8 @@ PERCENT = 75
 SIGNATURE_WORDS = 16
 # Bits of a set's own bitmap for each of its shingles.
 BITS_PER_SHINGLE = 4
+# Shingles of more sets than this are compared last.
+FREQUENT = 64
 SET_FIELDS = "digest binary, signature array<long>, slack long, bitmap binary, shingles array<long>"
 
 
@@ -108,6 +112,21 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return _compare(_compare(pairs, sets, "bitmap", _bitmaps_allow).checkpoint(), sets, "shingles", _shingles_agree)
 
 
+def _postings(sets: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The shingles of each set that a similar set must share one of, with their places in the common order.
+
+    ``ranks`` lists the shingles that other sets have too, those of many sets as negative numbers.
+    """
+    first = F.col("size") - F.ceil(F.col("size") * PERCENT / 100) + 1
+    alone = F.col("n_parts") - F.col("n_shared")
+    often = F.transform(F.reverse(F.filter("places", lambda k: k < 0)), lambda k: -1 - k)
+    ordered = F.concat(F.filter("places", lambda k: k >= 0), often)
+    needed = F.transform(F.slice(ordered, F.lit(1), F.greatest(first - alone, F.lit(0)).cast("int")), lambda k: F.get("shingles", k))
+    band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100.0 / PERCENT)) + 1e-9)
+    found = sets.join(ranks, "row").select("node", "size", band.alias("band"), alone.alias("alone"), F.posexplode(needed).alias("place", "shingle"))
+    return found.withColumn("place", F.col("place") + F.col("alone")).drop("alone")
+
+
 def _tile_pairs(postings: DataFrame) -> DataFrame:
     """Pairs of different components that may be similar by all bounds."""
     # In each tile a set meets those of its own band of sizes and of the next larger one.
@@ -140,12 +159,11 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     nodes = found.groupBy("digest").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("digest", F.col("first.doc_id").alias("node"), "first.row").checkpoint()
     copies = found.select("doc_id", "digest").join(nodes, "digest").where("doc_id != node").select("doc_id", "node")
     sets = found.join(small_side(nodes.select("row", "node"), 24), "row").select(
-        "node", "signature", "slack", "bitmap", "shingles", F.size("shingles").alias("size")
+        "row", "node", "signature", "slack", "bitmap", "shingles", F.size("shingles").alias("size")
     )
 
-    first = F.col("size") - F.ceil(F.col("size") * PERCENT / 100) + 1
-    band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100.0 / PERCENT)) + 1e-9)
-    postings = sets.select("node", "size", band.alias("band"), F.posexplode(F.slice("shingles", F.lit(1), first.cast("int"))).alias("place", "shingle"))
+    ranks = find_shared(numbered.join(small_side(nodes.select("row"), 16), "row"), shingle_sets, places=True, frequent=FREQUENT)
+    postings = _postings(sets, ranks).checkpoint()
     hubs = postings.groupBy("shingle", "band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     votes = postings.join(hubs, ["shingle", "band"]).where("node != hub").groupBy("node", "hub").count()
     to_hub = votes.groupBy("node").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("b")).select(F.col("node").alias("a"), "b")

@@ -67,7 +67,9 @@ def test_mix_targets_and_copies(docs, texts):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({r.doc.doc_id: r.copies for r in rows if r.copies})
 
 
-def test_near_copies_match_all_pairs(docs, texts):
+@pytest.mark.parametrize("frequent", [near_copies.FREQUENT, 2])
+def test_near_copies_match_all_pairs(docs, texts, frequent, monkeypatch):
+    monkeypatch.setattr(near_copies, "FREQUENT", frequent)
     got = {r.doc_id: r for r in near_copies.link_near_copies(docs).collect()}
     sets = []
     for text in texts:
