@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendrisk.operators import backtest, bridge, features, linear, logistic, pca, preprocess, split
+from spendrisk.operators import backtest, bridge, closing_audit, features, linear, logistic, pca, preprocess, split, track_record
 from spendrisk.session import checkpoint_dir, output_dir
 from spendrisk.sources.forecasts import ingest_revisions
 from spendrisk.sources.suppliers import ingest_suppliers
@@ -104,6 +104,16 @@ def forecast_change_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bridge.forecast_change_bridge(ingest_revisions(read_forecast_revisions(spark, tables_dir)).clean)
 
 
+def closing_forecast_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each programme reported at a period's end, and what later landings changed."""
+    return closing_audit.closing_forecast_audit(read_forecast_revisions(spark, tables_dir))
+
+
+def supplier_track_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every revision with its supplier's record as known on that day."""
+    return track_record.supplier_track_record(clean_revisions(spark, tables_dir))
+
+
 def approx_programme_suppliers(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Rows and approximate distinct suppliers per programme (HyperLogLog++)."""
     clean = ingest_revisions(read_forecast_revisions(spark, tables_dir)).clean
