@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendrisk.operators import backtest, bridge, closing_audit, features, linear, logistic, pca, preprocess, split, track_record
+from spendrisk.operators import backtest, bridge, closing_audit, drift, features, linear, logistic, pca, preprocess, split, track_record
 from spendrisk.session import checkpoint_dir, output_dir
 from spendrisk.sources.forecasts import ingest_revisions
 from spendrisk.sources.suppliers import ingest_suppliers
@@ -155,6 +155,11 @@ def select_features(spark: SparkSession, tables_dir: str, mode: str = "full") ->
     return spark.createDataFrame(rows, "feature_set string, position int, feature string")
 
 
+def open_forecast_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far forecasts without an outcome differ from the history, feature by feature."""
+    return drift.open_forecast_drift(prepared_revisions(spark, tables_dir))
+
+
 # --- preprocessing fits ---------------------------------------------------------
 
 def _pca_features(spark: SparkSession, tables_dir: str, mode: str = "full", target: str = features.TARGET):
