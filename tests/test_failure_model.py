@@ -37,6 +37,29 @@ def test_all_slopes_vanish_at_the_optimum(rows, monkeypatch, block_rows):
         assert abs(slopes[slopes.feature.str.startswith(f"cat__{feature}_")].coefficient.sum()) < 1e-6
 
 
+def test_many_programmes_are_summed_by_place(monkeypatch):
+    """Programmes grow with the table, so their categories must not become columns of each row."""
+    rng, n = np.random.default_rng(5), 600
+    places = [2 + rng.integers(0, 3, n), 5 + rng.integers(0, 200, n), np.where(rng.random(n) < 0.5, -1, 205 + rng.integers(0, 90, n))]
+    columns = {"y": rng.integers(0, 2, n).astype(float), "weight": np.ones(n), "groups": np.sort(rng.integers(0, 30, n)).astype(np.int32),
+               "numbers": rng.normal(size=(n, 2)), "ones": np.stack(places, 1).astype(np.int32)}
+    row = {c: v.tobytes() for c, v in columns.items()} | {"names": [str(i) for i in range(1, 30)]}
+    w = rng.normal(size=296)
+    as_columns = logistic.Block(row, 295, 295).measure(w)
+    by_place = logistic.Block(row, 295, 5)
+    assert {x.shape[1] for _, x, _ in by_place.chunks()} == {6}
+    for dense_places in (1_000, 0):
+        monkeypatch.setattr(logistic, "DENSE_PLACES", dense_places)
+        assert np.allclose(by_place.measure(w), as_columns, rtol=0, atol=1e-9)
+
+
+def test_narrow_and_broad_features_reach_the_optimum(rows, monkeypatch):
+    monkeypatch.setattr(logistic, "NARROW_CATEGORIES", 4)
+    wider = rows.withColumn("programme", F.pmod(F.hash("x", "k"), F.lit(70)).cast("string"))
+    model = logistic.fit_logistic(wider, ["x", "k"], ["supplier", "programme", "band"])
+    assert logistic.coefficient_slopes(model, wider).agg(F.max(F.abs("gradient"))).first()[0] < 1e-6
+
+
 def test_blocks_do_not_change_the_coefficients(rows, monkeypatch):
     found = []
     for block_rows in (25_000, 100):
