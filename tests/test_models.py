@@ -1,12 +1,13 @@
 """Models against independent NumPy computations, and split invariants."""
 
 import math
+from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendrisk.operators import features, linear, logistic, pca, split
+from spendrisk.operators import features, linear, logistic, pca, preprocess, split
 from spendrisk.plans import model_jobs
 
 
@@ -126,3 +127,15 @@ def test_feature_sets_exclude_outcomes():
         for name, feats in features.feature_sets(mode).items():
             assert not set(feats) & features.NEVER_FEATURES
     assert features.feature_sets("stability-only")["categorical"] == []
+
+
+def test_covariances_of_large_and_constant_values(spark):
+    rng = np.random.default_rng(8)
+    x = np.column_stack([1e9 + rng.normal(size=3000), rng.normal(size=3000), np.full(3000, 0.1)])
+    rows = spark.createDataFrame([(*r, 1) for r in x.tolist()], "a double, b double, c double, y int").repartition(5)
+    medians = preprocess.fit_medians(rows, ["a", "b", "c"])
+    n, means, cov = preprocess.moments(rows, [F.col(f) - medians.medians[f] for f in "abc"])
+    assert n == 3000 and np.allclose(cov, np.cov(x.T, ddof=0), atol=1e-9) and cov[2, 2] == 0
+    # A label that never changes goes with no component.
+    fit = pca.fit_pca(rows, ["a", "b", "c"], 3)
+    assert pca.select_factor(rows, fit, "y").correlation is None
