@@ -139,3 +139,15 @@ def test_covariances_of_large_and_constant_values(spark):
     # A label that never changes goes with no component.
     fit = pca.fit_pca(rows, ["a", "b", "c"], 3)
     assert pca.select_factor(rows, fit, "y").correlation is None
+
+
+def test_only_events_at_the_boundary_are_ordered(spark, monkeypatch):
+    events = spark.createDataFrame([(f"e{i:02d}", None if i % 5 == 4 else date(2025, 1 + i % 5, 28)) for i in range(50)], "event_id string, latest_period_end date")
+    ordered, number = [], split.global_positions
+    monkeypatch.setattr(split, "global_positions", lambda rows, order: ordered.append(rows.count()) or number(rows, order))
+    in_order = sorted(events.collect(), key=lambda r: (r[1] is None, r[1] or date.min, r[0]))
+    for fraction in (0.02, 0.2, 0.5, 0.9):
+        found = split.split_boundary(events, fraction)
+        last = in_order[found.train_events - 1]
+        assert (found.events, found.last_event, found.last_end) == (50, last.event_id, last.latest_period_end)
+    assert ordered == [10] * 4
