@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,3 +115,20 @@ def test_reasons_of_open_forecasts(spark, odd, tmp_path):
     for a, b in zip(reasons, reasons[1:]):
         assert a.contribution > 0 and math.isclose(a.predicted_failure_probability, scored[a.event_id, a.forecast_version_date])
         assert b.rank == 1 or (b.rank == a.rank + 1 <= 5 and b.contribution <= a.contribution)
+
+
+def test_extreme_numbers_do_not_hold_up_the_fit(monkeypatch):
+    """Few made-up rows hold numbers a thousand times the usual ones, and the steps begin far from the optimum."""
+    rng, n = np.random.default_rng(2), 4000
+    x = rng.standard_t(1, size=(n, 4))
+    failed = rng.random(n) < 1 / (1 + np.exp(-np.clip(x[:, 0], -2, 2)))
+    columns = {"y": failed.astype(float), "weight": np.ones(n), "groups": np.sort(rng.integers(0, 30, n)).astype(np.int32),
+               "numbers": (x / x.std(axis=0)).T, "ones": 4 + rng.integers(0, 6, (n, 1)).astype(np.int32)}
+    packed = {c: pa.array([np.ascontiguousarray(v).tobytes()], pa.binary()) for c, v in columns.items()}
+    block = pa.RecordBatch.from_pydict(packed | {"names": pa.array([[str(i) for i in range(1, 30)]])})
+    scans = []
+    monkeypatch.setattr(logistic, "sum_arrays", lambda rows, measure, tasks: scans.append(1) or measure(rows))
+    start = np.append(np.full(10, 3.0), 0.0)
+    w = logistic._minimise(block, 1, 10, start, 100, 1e-7)
+    slope = logistic.Block(block.to_pylist()[0], 10, 10).measure(w, False)[1:] + np.append(w[:-1], 0)
+    assert np.abs(slope).max() <= 1e-7 and len(scans) < 60
