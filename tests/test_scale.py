@@ -3,9 +3,12 @@
 import datetime
 
 import numpy as np
+from compare import rows_of_spark
 from pyspark.sql import functions as F
 
-from spendrisk.operators import logistic, preprocess, split
+from spendrisk.operators import features, logistic, preprocess, split
+from spendrisk.sources.forecasts import ingest_revisions
+from spendrisk.sources.tables import read_forecast_revisions
 
 
 def test_rows_are_split_where_they_are(spark):
@@ -38,3 +41,10 @@ def test_slopes_come_without_second_derivatives():
     np.testing.assert_allclose(slopes, block.measure(w)[:8])
     ahead, behind = (block.measure(w + 1e-5 * np.eye(7)[2] * sign, False)[0] for sign in (1, -1))
     np.testing.assert_allclose(slopes[3], (ahead - behind) / 2e-5, rtol=1e-5)
+
+
+def test_revisions_are_shuffled_once_up_to_their_history(spark, sf001):
+    clean = ingest_revisions(read_forecast_revisions(spark, sf001), by_event=True).clean
+    plan = features.with_revision_history(clean)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert rows_of_spark(clean) == rows_of_spark(ingest_revisions(read_forecast_revisions(spark, sf001)).clean)
