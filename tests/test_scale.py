@@ -48,3 +48,18 @@ def test_revisions_are_shuffled_once_up_to_their_history(spark, sf001):
     plan = features.with_revision_history(clean)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert rows_of_spark(clean) == rows_of_spark(ingest_revisions(read_forecast_revisions(spark, sf001)).clean)
+
+
+def test_groups_that_are_done_take_no_more_steps(monkeypatch):
+    rng = np.random.default_rng(7)
+    n, groups = 20_000, 400
+    group = np.sort(rng.integers(0, groups + 1, n)).astype(np.int32)
+    arrays = {"y": rng.integers(0, 2, n).astype(float), "weight": np.ones(n), "groups": group, "numbers": rng.normal(size=n), "ones": np.full(n, -1, np.int32)}
+    block = logistic.Block({k: v.tobytes() for k, v in arrays.items()} | {"names": [str(i) for i in range(groups)]}, 1, 1)
+    seen, chance = [], logistic._chance
+    monkeypatch.setattr(logistic, "_chance", lambda odds: seen.append(len(odds)) or chance(odds))
+    odds = 3 * arrays["numbers"]
+    found = block.group_coefficients(odds)
+    assert sum(seen) < 12 * n
+    slopes = found + np.bincount(group, chance(odds + found[group]) - arrays["y"], groups + 1)
+    assert found[0] == 0 and np.abs(slopes[1:]).max() < 1e-9
