@@ -2,23 +2,46 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendrisk.functions.columns import nan_to_null
-from spendrisk.functions.ordering import exact_quantiles
+from spendrisk.functions.sums import sum_arrays
 from spendrisk.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, TARGET, usable_features
+from spendrisk.operators.preprocess import category_counts, quantiles
 from spendrisk.session import checkpoint_dir
 
 # An empty bin counts as this share, which keeps the logarithm finite.
 LEAST_SHARE = 0.0001
+# Numbers are binned by the deciles of history.
+BINS = 10
+
+
+def _count_bins(rows: DataFrame, edges: dict[str, list[float]], texts: list[str]) -> list[tuple]:
+    """``feature, bin, history, now, outside`` for the bins of numbers and, as null, for missing values of all features."""
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        is_open, *columns = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        found = []
+        for x, cuts in zip(columns, [*edges.values(), *[[]] * len(texts)], strict=True):
+            place = np.where(np.isnan(x), 0, 1 + np.searchsorted(cuts[1:-1], x))
+            outside = is_open & ((x < cuts[0]) | (x > cuts[-1])) if cuts else np.zeros(len(x), bool)
+            found += [np.bincount(place[chosen], minlength=BINS + 1) for chosen in (~is_open, is_open, outside)]
+        return np.concatenate(found).astype(np.float64)
+
+    missing = [F.when(F.col(f).isNotNull(), 0.0) for f in texts]
+    values = [c.alias(f"v{i}") for i, c in enumerate([*[F.col(f).cast("double") for f in edges], *missing])]
+    sums = sum_arrays(rows.select("open", *values), measure)
+    counts = [] if sums is None else sums.astype(int).reshape(-1, 3, BINS + 1).transpose(0, 2, 1).tolist()
+    return [(f, str(place) if place else None, *found) for f, bins in zip([*edges, *texts], counts) for place, found in enumerate(bins)
+            if any(found) and not (place and f in texts)]
 
 
 def open_forecast_drift(prepared: DataFrame) -> DataFrame:
     """Missing values, unseen values and population stability of each feature, open rows against history.
 
-    Numbers fall into the deciles of history, texts into a bin for each value. Rows are
-    counted per feature and bin in one pass; only the deciles reach the Spark driver.
+    Numbers fall into the deciles of history, texts into a bin for each value. Tasks count their
+    rows, so that only counts are shuffled; the deciles and the numbers in them reach the Spark driver.
     Shares of nothing are null, and so is the drift of a feature without values on one side.
     """
     checkpoint_dir(prepared.sparkSession)
@@ -26,26 +49,13 @@ def open_forecast_drift(prepared: DataFrame) -> DataFrame:
     texts = usable_features(prepared.columns, CATEGORICAL_FEATURES)
     rows = prepared.where(F.col(TARGET).isNull() | F.col(TARGET).isin(0, 1)).withColumn("open", F.col(TARGET).isNull())
 
-    number = {f: nan_to_null(F.col(f).cast("double")) for f in numeric}
-    history = rows.where("NOT open").select(
-        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), v.alias("value")) for f, v in number.items()])).alias("x")
-    ).select("x.*").where("value IS NOT NULL")
-    edges = {f: set() for f in numeric}
-    for r in exact_quantiles(history, "value", [i / 10 for i in range(11)], by=["feature"]).collect():
-        edges[r["feature"]].add(r["value"])
-
-    def entry(feature, value, label, outside):
-        return F.struct(F.lit(feature).alias("feature"), F.when(value.isNotNull(), label).alias("bin"), outside.alias("outside"))
-
-    entries = [entry(f, F.col(f), F.col(f).cast("string"), F.lit(False)) for f in texts]
-    for f, value in number.items():
-        cuts = sorted(edges[f])
-        place = sum(((value > e).cast("int") for e in cuts[1:-1]), F.lit(1))
-        outside = (value < cuts[0]) | (value > cuts[-1]) if cuts else F.lit(False)
-        entries.append(entry(f, value, place.cast("string"), F.coalesce(outside, F.lit(False))))
-    bins = rows.select("open", F.explode(F.array(*entries)).alias("x")).groupBy("x.feature", "x.bin").agg(
-        F.count_if(~F.col("open")).alias("history"), F.count_if("open").alias("now"),
-        F.count_if(F.col("open") & F.col("x.outside")).alias("outside")).checkpoint()
+    deciles = quantiles(rows.where("NOT open"), numeric, [i / BINS for i in range(BINS + 1)])
+    edges = {f: sorted(set(deciles[f])) for f in numeric}
+    numbers = prepared.sparkSession.createDataFrame(_count_bins(rows, edges, texts), "feature string, bin string, history long, now long, outside long")
+    none = F.lit(0).cast("long")
+    history = category_counts(rows.where("NOT open"), texts).select("feature", "category", "rows", none, none)
+    now = category_counts(rows.where("open"), texts).select("feature", "category", none, "rows", none)
+    bins = numbers.union(history).union(now).groupBy("feature", "bin").agg(*[F.sum(c).alias(c) for c in ("history", "now", "outside")]).checkpoint()
 
     filled = F.col("bin").isNotNull()
     total = lambda c, condition: F.sum(F.when(condition, F.col(c)).otherwise(0))

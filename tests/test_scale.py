@@ -50,6 +50,24 @@ def test_revisions_are_shuffled_once_up_to_their_history(spark, sf001):
     assert rows_of_spark(clean) == rows_of_spark(ingest_revisions(read_forecast_revisions(spark, sf001)).clean)
 
 
+def test_categories_of_all_features_are_counted_in_one_scan(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 1), ("a", None), (None, 2)], "x string, y int")
+    counts = preprocess.category_counts(rows, ["x", "y"])
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Scan") == 1
+    assert sorted(map(tuple, counts.collect())) == [("x", "a", 2), ("x", "b", 1), ("y", "1", 2), ("y", "2", 1)]
+
+
+def test_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(5)
+    columns = [rng.normal(size=3001) * 10.0 ** rng.integers(-3, 6, 3001), rng.integers(-4, 5, 3001).astype(float)]
+    rows = spark.createDataFrame([*zip(*(c.tolist() for c in columns), [None] * 3001, strict=True)], "a double, b double, c double")
+    probs = [i / 10 for i in range(11)]
+    found = preprocess.quantiles(rows, ["a", "b", "c"], probs)
+    for f, c in zip("ab", columns, strict=True):
+        np.testing.assert_allclose(found[f], np.quantile(c, probs), rtol=1e-12)
+    assert found["c"] == []
+
+
 def test_groups_that_are_done_take_no_more_steps(monkeypatch):
     rng = np.random.default_rng(7)
     n, groups = 20_000, 400
